@@ -192,7 +192,8 @@ class FifoRun:
 
     @cached_property
     def positioned(self) -> DataFrame:
-        return position_stream(admit_in_order(self.stream, ORDER_COLS))
+        decided = self.stream if "admitted" in self.stream.columns else admit_in_order(self.stream, ORDER_COLS)
+        return position_stream(decided)
 
     @cached_property
     def swept(self) -> DataFrame:

@@ -117,3 +117,113 @@ def run(log: list[dict], lots: list[dict], fixed: dict):
             assessments[c["command_id"]] = (qty, r2(adj))
     final_lots = {l["lot_id"]: l for pl in by_product.values() for l in pl}
     return admissions, allocations, assessments, final_lots, costed
+
+
+def _strip(s):
+    return None if s is None else s.strip(" ")
+
+
+def order_line_ok(kind, item, order, products) -> bool:
+    if item is None:
+        return False
+    pid = item["product_id"]
+    if pid is not None:
+        prod = products.get(pid)
+        if prod is None or not prod["is_active"]:
+            return False
+    q = item["quantity"]
+    if q is None or not (0 < q <= 1_000_000):
+        return False
+    if kind == "purchase":
+        if pid is None:
+            np_ = item["new_product"]
+            if np_ is None or not _strip(np_["name"]):
+                return False
+        c = item["unit_cost"]
+        if c is None or not (0 < c <= 10**12):
+            return False
+        sup = _strip(order["supplier"])
+        if sup is not None and len(sup) > 120:
+            return False
+    else:
+        if pid is None:
+            return False
+        m = item["target_margin"]
+        if m is None or not (0 < m < Decimal("0.9")):
+            return False
+        vat = order["vat_rate"] if order["vat_rate"] is not None else Decimal(0)
+        if not (0 <= vat <= 1):
+            return False
+        d = _strip(order["description"])
+        if d is not None and len(d) > 240:
+            return False
+    return True
+
+
+def load_orders(tables_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    cur = con.execute(f"""SELECT DISTINCT ON (request_id) * FROM '{tables_dir}/order_requests.parquet'
+                          ORDER BY request_id""")
+    cols = [d[0] for d in cur.description]
+    orders = sorted((dict(zip(cols, r)) for r in cur.fetchall()),
+                    key=lambda o: (o["posted_at"], o["request_id"]))
+    cur = con.execute(f"SELECT * FROM '{tables_dir}/products.parquet'")
+    cols = [d[0] for d in cur.description]
+    products = {r[0]: dict(zip(cols, r)) for r in cur.fetchall()}
+    cur = con.execute(f"SELECT * FROM '{tables_dir}/stock_lots.parquet'")
+    cols = [d[0] for d in cur.description]
+    lots = [conform_lot(dict(zip(cols, r))) for r in cur.fetchall()]
+    return orders, products, lots
+
+
+def run_orders(orders, products, lots):
+    """Walk orders one by one; returns decisions and per-order pricing of admitted sales."""
+    stock: dict[str, list[dict]] = {}
+    opening = sorted((l for l in lots if not l["rejected"] and l["quantity_remaining"] > 0),
+                     key=lambda l: (l["purchase_date"], l["created_at"], l["id"]))
+    for l in opening:
+        stock.setdefault(l["product_id"], []).append(
+            dict(remaining=l["quantity_remaining"], carrying=l["carrying_unit_cost"]))
+    decisions, priced = {}, {}
+    for o in orders:
+        items = o["items"]
+        n = 0 if items is None else len(items)
+        malformed = items is None or n < 1 or n > 30 or any(i is None for i in items)
+        if malformed or not all(order_line_ok(o["kind"], i, o, products) for i in items):
+            decisions[o["request_id"]] = (o["kind"], n, False, "invalid")
+            continue
+        if o["kind"] == "purchase":
+            for i in items:
+                if i["product_id"] is not None:
+                    stock.setdefault(i["product_id"], []).append(
+                        dict(remaining=i["quantity"], carrying=i["unit_cost"]))
+            decisions[o["request_id"]] = (o["kind"], n, True, None)
+            continue
+        need: dict[str, Decimal] = {}
+        for i in items:
+            need[i["product_id"]] = need.get(i["product_id"], Decimal(0)) + i["quantity"]
+        if any(q > sum((l["remaining"] for l in stock.get(p, [])), Decimal(0)) for p, q in need.items()):
+            decisions[o["request_id"]] = (o["kind"], n, False, "short_stock")
+            continue
+        decisions[o["request_id"]] = (o["kind"], n, True, None)
+        vat_rate = o["vat_rate"] if o["vat_rate"] is not None else Decimal(0)
+        tot = dict(cogs=Decimal(0), subtotal=Decimal(0), vat=Decimal(0))
+        for i in items:
+            left, cost = i["quantity"], Decimal(0)
+            for l in stock[i["product_id"]]:
+                take = min(left, l["remaining"])
+                if take > 0:
+                    cost += take * l["carrying"]
+                    l["remaining"] -= take
+                    left -= take
+            cogs = r2(cost)
+            price = products[i["product_id"]]["selling_price_override"]
+            if price is None:
+                price = ceil_price(cogs, i["quantity"], i["target_margin"])
+            sub = r2(price * i["quantity"])
+            tot["cogs"] += cogs
+            tot["subtotal"] += sub
+            tot["vat"] += r2(sub * vat_rate)
+        priced[o["request_id"]] = tot
+    return decisions, priced
