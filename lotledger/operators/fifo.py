@@ -48,13 +48,23 @@ def _null(t):
     return F.lit(None).cast(t)
 
 
+def _opening_keys(lots: DataFrame) -> list:
+    """FIFO keys of opening lots.
+
+    Lots resumed from a snapshot carry their FIFO index from the run that
+    posted them; other lots are ordered by (purchase_date, created_at, id).
+    """
+    if "fifo_index" in lots.columns:
+        return [F.lit(0).alias("o1"), _null("timestamp").alias("k_ts"), _null("timestamp").alias("k_ts2"),
+                _null("string").alias("k_str"), F.col("fifo_index").cast("long").alias("k_int")]
+    return [F.lit(0).alias("o1"), F.col("purchase_date").cast("timestamp").alias("k_ts"),
+            F.col("created_at").alias("k_ts2"), F.col("id").alias("k_str"), F.lit(0).cast("long").alias("k_int")]
+
+
 def stock_stream(log: DataFrame, opening_lots: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Opening lots (first, in FIFO order) and log rows (in posting order) per product."""
     opening = opening_lots.where(F.col("quantity_remaining") > 0).select(
-        "product_id", F.lit(0).alias("o1"),
-        F.col("purchase_date").cast("timestamp").alias("k_ts"),
-        F.col("created_at").alias("k_ts2"),
-        F.col("id").alias("k_str"), F.lit(0).alias("k_int"), F.col("id").alias("row_id"),
+        "product_id", *_opening_keys(opening_lots), F.col("id").alias("row_id"),
         F.lit("lot").alias("kind"),
         F.col("quantity_remaining").cast(QTY).alias("quantity"),
         F.col("quantity_in").cast(QTY).alias("quantity_in"),
@@ -68,7 +78,7 @@ def stock_stream(log: DataFrame, opening_lots: DataFrame, cfg: LedgerConfig = DE
     entries = log.select(
         "product_id", F.lit(1).alias("o1"),
         F.col("posted_at").alias("k_ts"), _null("timestamp").alias("k_ts2"),
-        F.col("group_id").alias("k_str"), F.col("line_no").alias("k_int"),
+        F.col("group_id").alias("k_str"), F.col("line_no").cast("long").alias("k_int"),
         F.col("command_id").alias("row_id"),
         "kind",
         F.when(F.col("kind") != "nrv", F.col("quantity")).cast(QTY).alias("quantity"),
@@ -81,7 +91,12 @@ def stock_stream(log: DataFrame, opening_lots: DataFrame, cfg: LedgerConfig = DE
         F.when(F.col("kind") == "sale", F.coalesce(F.col("vat_rate"), F.lit(0).cast(RATE)))
         .cast(RATE).alias("vat_rate"),
         "posted_at", "group_id", "line_no",
+        *([F.col("admitted")] if "admitted" in log.columns else []),
     )
+    if "admitted" in log.columns:
+        # Decisions made upstream (for example per order) ride along; the fold is skipped.
+        opening = opening.withColumn("admitted", F.lit(None).cast("boolean"))
+        entries = entries.withColumn("admitted", F.when(F.col("kind") == "sale", F.col("admitted")))
     return opening.unionByName(entries).withColumn(
         "q_milli", qty_to_milli(F.coalesce(F.col("quantity"), F.lit(0).cast(QTY))))
 
