@@ -38,7 +38,7 @@ def conform_lot(row: dict) -> dict:
     return dict(row, quantity_in=q_in, quantity_remaining=rem, carrying_unit_cost=carry, rejected=bad)
 
 
-def load(tables_dir: str, ingest_sql: str):
+def load(tables_dir: str, ingest_sql: str, order: str = "posted"):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ("ledger_commands", "products", "stock_lots"):
@@ -48,7 +48,7 @@ def load(tables_dir: str, ingest_sql: str):
         SELECT c.* FROM (SELECT DISTINCT ON (command_id) * FROM ledger_commands ORDER BY command_id) c
         JOIN v USING (command_id)
         WHERE v.valid AND c.product_id IS NOT NULL AND c.kind IN ('purchase','sale','nrv')
-        ORDER BY c.posted_at, c.group_id, c.line_no, c.command_id""")
+        ORDER BY {"c.posted_at, c.group_id, c.line_no" if order == "posted" else "c.received_at"}, c.command_id""")
     cols = [d[0] for d in cur.description]
     log = [dict(zip(cols, r)) for r in cur.fetchall()]
     cur = con.execute("SELECT * FROM stock_lots")
@@ -160,14 +160,14 @@ def order_line_ok(kind, item, order, products) -> bool:
     return True
 
 
-def load_orders(tables_dir: str):
+def load_orders(tables_dir: str, order: str = "posted"):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     cur = con.execute(f"""SELECT DISTINCT ON (request_id) * FROM '{tables_dir}/order_requests.parquet'
                           ORDER BY request_id""")
     cols = [d[0] for d in cur.description]
     orders = sorted((dict(zip(cols, r)) for r in cur.fetchall()),
-                    key=lambda o: (o["posted_at"], o["request_id"]))
+                    key=lambda o: (o["posted_at" if order == "posted" else "received_at"], o["request_id"]))
     cur = con.execute(f"SELECT * FROM '{tables_dir}/products.parquet'")
     cols = [d[0] for d in cur.description]
     products = {r[0]: dict(zip(cols, r)) for r in cur.fetchall()}
