@@ -23,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,8 +208,15 @@ class FifoRun:
 
     @cached_property
     def positioned(self) -> DataFrame:
+        """The positioned stream, kept once per run.
+
+        Several outputs read it; Spark does not reuse exchanges above a Python
+        map, so without persisting each output would fold again. Partitions
+        spill to disk when memory is short and are recomputed from lineage
+        if an executor is lost.
+        """
         decided = self.stream if "admitted" in self.stream.columns else admit_in_order(self.stream, ORDER_COLS)
-        return position_stream(decided)
+        return position_stream(decided).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def swept(self) -> DataFrame:

@@ -15,6 +15,7 @@ from lotledger.config import DEFAULT, LedgerConfig
 from lotledger.operators.lots import accepted_lots
 from lotledger.operators.orders import order_lines, solve_units, unit_demand
 from lotledger.schemas import QTY_SUM
+from lotledger.sources.checkpoints import materialize
 from lotledger.streaming.sources import batch_done, mark_done, run_until_caught_up, use_rocksdb_state
 
 
@@ -47,7 +48,7 @@ def order_admission_stream(spark: SparkSession, orders: DataFrame, products: Dat
             return
         # Arrival order replaces posting order within the batch.
         arrivals = batch.withColumn("posted_at", F.col("received_at"))
-        lines = order_lines(arrivals, products, cfg).checkpoint(eager=True)
+        lines = materialize(order_lines(arrivals, products, cfg))
         opening = previous_stock(batch_id)
         refused = solve_units(unit_demand(lines.where(F.col("order_valid") & F.col("product_id").isNotNull()),
                                           opening))
