@@ -26,6 +26,15 @@ class LedgerConfig:
     max_supplier: int = 120
     future_tolerance_seconds: int = 300
     turnover_tax_rate: str = "0.005"
+    # Running sums per product are computed in time chunks of this width (and
+    # lots resumed from a snapshot in runs of this many FIFO positions), then
+    # offset by the totals of earlier chunks, so one busy product is scanned
+    # by many tasks.
+    scan_chunk_seconds: int = 86_400
+    scan_chunk_lots: int = 100_000
+    # The quantity-axis sweep of a product with more end points than this is
+    # split into buckets of about this many end points.
+    sweep_bucket_rows: int = 200_000
     # Display labels of transaction types in activity lists.
     type_labels: dict = field(
         default_factory=lambda: {

@@ -106,42 +106,83 @@ def _sum_if(cond: Column, value: Column) -> Column:
     return F.sum(F.when(cond, value).otherwise(F.lit(0).cast(QTY)))
 
 
-def position_stream(admitted: DataFrame) -> DataFrame:
+def _chunk(cfg: LedgerConfig) -> Column:
+    """Scan chunk of a row: a time slice of its ordering instant, or a run of FIFO positions."""
+    by_time = F.floor(F.unix_seconds("k_ts") / F.lit(cfg.scan_chunk_seconds))
+    by_index = F.floor(F.col("k_int") / F.lit(cfg.scan_chunk_lots))
+    return F.when(F.col("k_ts").isNotNull(), by_time).otherwise(by_index).cast("long")
+
+
+def position_stream(admitted: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Running positions in posting order, per product.
 
     pos: 1-based posting position; cum_in: lot quantity up to and including
-    the row; cum_out: admitted sale quantity likewise; lot_idx: 0-based FIFO
-    index of a lot row; lots_upto: lots posted so far; last_nrv: the latest
+    the row; cum_out: admitted sale quantity likewise; lots_upto: lots posted
+    so far (a lot's 0-based FIFO index is lots_upto - 1); last_nrv: the latest
     assessment (pos, nrv) strictly before the row.
+
+    A two-level scan: windows run within (product, o1, chunk), where chunks
+    follow the posting order, and a small per-chunk table supplies each
+    chunk's offsets (prefix totals and the last assessment of earlier chunks).
+    A busy product is thus spread over as many tasks as it has chunks.
     """
-    w = Window.partitionBy("product_id").orderBy(*ORDER_COLS)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     is_lot = F.col("kind").isin("lot", "purchase")
     is_sale_in = (F.col("kind") == "sale") & F.col("admitted")
     is_nrv = F.col("kind") == "nrv"
-    return _position_impl(admitted, w, upto, before, is_lot, is_sale_in, is_nrv)
-
-
-def _position_impl(df, w, upto, before, is_lot, is_sale_in, is_nrv):
-    with_pos = df.withColumn("pos", F.row_number().over(w))
-    return with_pos.select(
+    part = ["product_id", "o1", "chunk"]
+    df = admitted.withColumn("chunk", _chunk(cfg))
+    w = Window.partitionBy(*part).orderBy(*ORDER_COLS)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_rn", F.row_number().over(w)).select(
         "*",
-        _sum_if(is_lot, F.col("quantity")).over(upto).cast(QTY_SUM).alias("cum_in"),
-        _sum_if(is_sale_in, F.col("quantity")).over(upto).cast(QTY_SUM).alias("cum_out"),
-        (F.count(F.when(is_lot, 1)).over(upto)).alias("lots_upto"),
-        F.last(F.when(is_nrv, F.struct(F.col("pos").alias("p"), F.col("nrv_unit").alias("nrv"))),
-               ignorenulls=True).over(before).alias("last_nrv"),
-    )
-
-
-def sweep(positioned: DataFrame) -> DataFrame:
+        _sum_if(is_lot, F.col("quantity")).over(upto).alias("_in"),
+        _sum_if(is_sale_in, F.col("quantity")).over(upto).alias("_out"),
+        F.count(F.when(is_lot, 1)).over(upto).alias("_lots"),
+        F.last(F.when(is_nrv, F.struct(F.col("_rn").alias("p"), F.col("nrv_unit").alias("nrv"))),
+               ignorenulls=True).over(before).alias("_nrv"))
+    chunks = local.groupBy(*part).agg(
+        _sum_if(is_lot, F.col("quantity")).alias("c_in"),
+        _sum_if(is_sale_in, F.col("quantity")).alias("c_out"),
+        F.count(F.when(is_lot, 1)).alias("c_lots"),
+        F.count("*").alias("c_rows"),
+        F.max_by(F.struct(F.col("_rn").alias("p"), F.col("nrv_unit").alias("nrv")),
+                 F.when(is_nrv, F.col("_rn"))).alias("c_nrv"))
+    cw = Window.partitionBy("product_id").orderBy("o1", "chunk")
+    prev = cw.rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast(QTY_SUM)
+    offs = chunks.select(
+        *part, "c_nrv",
+        F.coalesce(F.sum("c_in").over(prev), zero).alias("o_in"),
+        F.coalesce(F.sum("c_out").over(prev), zero).alias("o_out"),
+        F.coalesce(F.sum("c_lots").over(prev), F.lit(0)).alias("o_lots"),
+        F.coalesce(F.sum("c_rows").over(prev), F.lit(0)).alias("o_rows"))
+    offs = offs.withColumn("c_nrv", F.when(F.col("c_nrv").isNotNull(), F.struct(
+        (F.col("o_rows") + F.col("c_nrv.p")).alias("p"), F.col("c_nrv.nrv").alias("nrv"))))
+    offs = offs.withColumn("o_nrv", F.last("c_nrv", ignorenulls=True).over(prev)).drop("c_nrv")
+    j = local.join(offs, part)
+    own_nrv = F.when(F.col("_nrv").isNotNull(), F.struct(
+        (F.col("o_rows") + F.col("_nrv.p")).alias("p"), F.col("_nrv.nrv").alias("nrv")))
+    return j.select(
+        *admitted.columns,
+        (F.col("o_rows") + F.col("_rn")).alias("pos"),
+        (F.col("o_in") + F.col("_in")).cast(QTY_SUM).alias("cum_in"),
+        (F.col("o_out") + F.col("_out")).cast(QTY_SUM).alias("cum_out"),
+        (F.col("o_lots") + F.col("_lots")).alias("lots_upto"),
+        F.coalesce(own_nrv, F.col("o_nrv")).alias("last_nrv"))
+
+
+def sweep(positioned: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """End points on the quantity axis with the next lot and next sale at or after each.
 
     Lot rows sit at cum_in, admitted sales at cum_out and assessments at the
     stock consumed before them. Ordered by position descending, ties put
     assessments first (they must skip a lot ending exactly there, which is
     empty), then lots, then sales (which must see a lot ending there).
+
+    A product with many end points is cut into buckets of its axis; the
+    carry into a bucket is the first lot (and sale) of the nearest later
+    bucket, from a small per-bucket table, so no task scans a whole product.
     """
     kind = F.col("kind")
     is_lot = kind.isin("lot", "purchase")
@@ -159,10 +200,31 @@ def sweep(positioned: DataFrame) -> DataFrame:
     sale = F.when(is_sale_in, F.struct(
         F.col("row_id").alias("sale_id"), (F.col("cum_out") - F.col("quantity")).alias("start"),
         F.col("cum_out").alias("end"), F.col("last_nrv").alias("last_nrv")))
-    w = (Window.partitionBy("product_id").orderBy(F.col("x").desc(), F.col("tie").asc(), F.col("pos").desc())
+    # Bucket width per product: its axis length over the number of buckets it needs.
+    stats = pts.groupBy("product_id").agg(F.max("x").alias("_xmax"), F.count("*").alias("_n"))
+    n_buckets = F.ceil(F.col("_n") / F.lit(cfg.sweep_bucket_rows))
+    stats = stats.select("product_id", F.when(n_buckets > 1, F.col("_xmax").cast("double") / n_buckets)
+                         .alias("_width"))
+    cols = pts.columns
+    pts = pts.join(stats, "product_id", "left").withColumn(
+        "bucket", F.when(F.col("_width").isNull(), F.lit(0))
+        .otherwise(F.floor(F.col("x").cast("double") / F.col("_width"))).cast("long")).drop("_width")
+    w = (Window.partitionBy("product_id", "bucket")
+         .orderBy(F.col("x").desc(), F.col("tie").asc(), F.col("pos").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return pts.select("*", F.last(lot, ignorenulls=True).over(w).alias("next_lot"),
-                      F.last(sale, ignorenulls=True).over(w).alias("next_sale"))
+    local = pts.select("*", F.last(lot, ignorenulls=True).over(w).alias("_lot"),
+                       F.last(sale, ignorenulls=True).over(w).alias("_sale"))
+    firsts = pts.groupBy("product_id", "bucket").agg(
+        F.min_by(lot, F.when(is_lot, F.col("x"))).alias("_b_lot"),
+        F.min_by(sale, F.when(is_sale_in, F.col("x"))).alias("_b_sale"))
+    later = Window.partitionBy("product_id").orderBy(F.col("bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = firsts.select("product_id", "bucket",
+                          F.last("_b_lot", ignorenulls=True).over(later).alias("_c_lot"),
+                          F.last("_b_sale", ignorenulls=True).over(later).alias("_c_sale"))
+    j = local.join(carry, ["product_id", "bucket"])
+    return j.select(*cols, F.coalesce(F.col("_lot"), F.col("_c_lot")).alias("next_lot"),
+                    F.coalesce(F.col("_sale"), F.col("_c_sale")).alias("next_sale"))
 
 
 def carrying_at(lot: Column, last_nrv: Column) -> Column:
@@ -206,6 +268,15 @@ class FifoRun:
     products: DataFrame
     cfg: LedgerConfig = DEFAULT
 
+    @cached_property
+    def decided(self) -> DataFrame:
+        """The stream with admission decisions (from the fold unless decided upstream)."""
+        if "admitted" in self.stream.columns:
+            return self.stream
+        # The scan reads the fold's output twice (chunk windows and chunk
+        # totals); keep it so the fold runs once.
+        return admit_in_order(self.stream, ORDER_COLS).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def positioned(self) -> DataFrame:
         """The positioned stream, kept once per run.
@@ -215,17 +286,16 @@ class FifoRun:
         spill to disk when memory is short and are recomputed from lineage
         if an executor is lost.
         """
-        decided = self.stream if "admitted" in self.stream.columns else admit_in_order(self.stream, ORDER_COLS)
-        return position_stream(decided).persist(StorageLevel.MEMORY_AND_DISK)
+        return position_stream(self.decided, self.cfg).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def swept(self) -> DataFrame:
-        return sweep(self.positioned)
+        return sweep(self.positioned, self.cfg)
 
     @cached_property
     def admission(self) -> DataFrame:
         """One row per sale in the log with its decision."""
-        return self.positioned.where(F.col("kind") == "sale").select(
+        return self.decided.where(F.col("kind") == "sale").select(
             F.col("row_id").alias("command_id"), "product_id", "quantity", "admitted",
             milli_to_qty(F.col("available_milli")).alias("available"))
 
