@@ -266,8 +266,8 @@ def patch_purchases(checked: DataFrame, transactions: DataFrame, stock_lots: Dat
         _last("quantity", F.round(num("quantity"), 3).cast(QTY)).alias("quantity_"),
         _last("unit_cost", F.round(num("unit_cost"), 2).cast(MONEY)).alias("unit_cost_"),
         _last("supplier", trimmed(val("supplier"))).alias("supplier_"),
-        F.collect_list(F.when(F.col("accepted") & has("unit_cost"),
-                              F.round(num("unit_cost"), 2).cast(MONEY))).alias("costs_")])
+        F.min(F.when(F.col("accepted") & has("unit_cost"), F.round(num("unit_cost"), 2).cast(MONEY)))
+        .alias("min_cost_")])
     lots = lot_per_transaction(stock_lots).select(
         F.col("source_transaction_id").alias("_tid"), F.col("id").alias("lot_id"),
         F.col("unit_cost").alias("_lc"), F.col("carrying_unit_cost").alias("_lk"),
@@ -279,7 +279,7 @@ def patch_purchases(checked: DataFrame, transactions: DataFrame, stock_lots: Dat
          .join(keys, F.col("supplier_key") == F.col("_k"), "left"))
     qty = _pick("quantity").cast(QTY)
     cost = F.when(F.col("unit_cost_").isNotNull(), F.col("unit_cost_.v")).otherwise(F.col("unit_price")).cast(MONEY)
-    recovers = F.exists(F.col("costs_"), lambda c: c <= F.col("_lk"))
+    recovers = F.coalesce(F.col("min_cost_") <= F.col("_lk"), F.lit(False))
     carrying = F.when(F.col("unit_cost_").isNull(), F.col("_lk")).when(
         (F.col("_lk") == F.col("_lc")) | recovers, cost).otherwise(F.col("_lk")).cast(MONEY)
     occurred = _pick("occurred_at")

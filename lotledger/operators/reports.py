@@ -199,16 +199,16 @@ def sales_in_range(transactions: DataFrame, products: DataFrame, start: dt.date,
 def number_rows(df: DataFrame, order: list[str], cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """1-based row numbers in (occurred_at, id) order without a one-partition window.
 
-    Rows are numbered within each local day, and each day is offset by the
-    count of rows on earlier days (a small per-day table).
+    Rows are numbered within each minute of ``occurred_at`` (a busy day is
+    still spread over many tasks), and each minute is offset by the count of
+    rows in earlier minutes, from a small per-minute table.
     """
-    day = local_date("occurred_at", cfg)
-    d = df.withColumn("_day", day)
-    counts = d.groupBy("_day").agg(F.count("*").alias("_n"))
-    offsets = counts.select("_day", (F.sum("_n").over(Window.orderBy("_day")) - F.col("_n")).alias("_off"))
-    w = Window.partitionBy("_day").orderBy(*order)
-    numbered = d.withColumn("_rn", F.row_number().over(w)).join(offsets, "_day")
-    return numbered.withColumn("row_no", (F.col("_off") + F.col("_rn")).cast("long")).drop("_day", "_rn", "_off")
+    d = df.withColumn("_minute", F.floor(F.unix_seconds("occurred_at") / 60))
+    counts = d.groupBy("_minute").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_minute", (F.sum("_n").over(Window.orderBy("_minute")) - F.col("_n")).alias("_off"))
+    w = Window.partitionBy("_minute").orderBy(*order)
+    numbered = d.withColumn("_rn", F.row_number().over(w)).join(offsets, "_minute")
+    return numbered.withColumn("row_no", (F.col("_off") + F.col("_rn")).cast("long")).drop("_minute", "_rn", "_off")
 
 
 def sales_report(transactions: DataFrame, products: DataFrame, start: dt.date, end: dt.date,
