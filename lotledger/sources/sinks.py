@@ -149,13 +149,17 @@ def number_in_file_order(df: DataFrame) -> DataFrame:
             .withColumn("row_no", (F.col("_off") + F.col("_rn")).cast("long")))
 
 
+# Instants keep their microseconds in JSON lines.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def export_sales_json(report: DataFrame, path: str, business_name: str, location: str,
                       start, end) -> None:
     """Write report rows as JSON lines carrying business name, location and period."""
     out = report.select("*", F.lit(business_name).alias("business_name"), F.lit(location).alias("location"),
                         F.lit(start).cast("date").alias("period_start"),
                         F.lit(end).cast("date").alias("period_end"))
-    out.write.mode("errorifexists").json(path)
+    out.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP).json(path)
 
 
 JSON_REPORT_SCHEMA = T.StructType([
@@ -172,4 +176,4 @@ JSON_REPORT_SCHEMA = T.StructType([
 
 
 def read_back_json(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(JSON_REPORT_SCHEMA).json(path)
+    return spark.read.schema(JSON_REPORT_SCHEMA).option("timestampFormat", JSON_TIMESTAMP).json(path)
