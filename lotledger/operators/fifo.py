@@ -33,7 +33,7 @@ from lotledger.functions.time import local_date
 from lotledger.operators.admission import admit_in_order
 from lotledger.operators.ingest import validate_commands
 from lotledger.operators.lots import accepted_lots
-from lotledger.schemas import MONEY, QTY, QTY_SUM, RATE, VALUE, VALUE_SUM
+from lotledger.schemas import MONEY, QTY, QTY_SUM, RATE, VALUE
 
 ORDER_COLS = ["o1", "k_ts", "k_ts2", "k_str", "k_int", "row_id"]
 LOG_KINDS = ("purchase", "sale", "nrv")

@@ -19,8 +19,7 @@ from lotledger.config import DEFAULT, LedgerConfig
 from lotledger.functions.money import round_money
 from lotledger.functions.text import length_between, name_key, trimmed
 from lotledger.functions.time import local_date, local_noon_of
-from lotledger.operators.audit import edit_eligibility
-from lotledger.operators.lots import conform_lots, lot_per_transaction, supplier_keys
+from lotledger.operators.lots import lot_per_transaction, supplier_keys
 from lotledger.schemas import MARGIN, MONEY, QTY, RATE
 
 PRODUCT_KEYS = ["name", "category", "unit", "reorder_level", "target_margin", "selling_price_override"]

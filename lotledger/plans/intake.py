@@ -3,7 +3,6 @@ lot conforming, supplier clean-up and ledger I/O."""
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession

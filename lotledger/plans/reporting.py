@@ -12,7 +12,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.config import DEFAULT
 from lotledger.functions.time import parse_date
 from lotledger.operators import activity, audit, catalogue, inventory, invoices, reports
 from lotledger.operators.ingest import explode_orders as explode_order_requests

@@ -6,8 +6,6 @@ import datetime as dt
 import glob
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from lotledger import schemas
 from lotledger.operators import audit, invoices, reports
 from lotledger.sources import sinks
