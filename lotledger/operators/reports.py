@@ -227,3 +227,22 @@ def sales_totals(report: DataFrame) -> DataFrame:
         F.coalesce(F.sum("vat_amount"), _zero()).cast(MONEY_SUM).alias("vat"),
         F.coalesce(F.sum("cogs"), _zero()).cast(MONEY_SUM).alias("cogs"),
         F.coalesce(F.sum("gross_profit"), _zero()).cast(MONEY_SUM).alias("gross_profit"))
+
+
+def margin_drift(transactions: DataFrame, products: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:
+    """Per product and local month: realised margin of posted sales against the target margin.
+
+    A negative drift means sales earned less than the catalogue margin, for
+    example because costs rose faster than fixed prices.
+    """
+    sales = transactions.where((F.col("type") == "sale") & F.col("product_id").isNotNull())
+    per = sales.groupBy("product_id", local_month("occurred_at", cfg).alias("month")).agg(
+        F.count("*").alias("sales"),
+        F.sum("subtotal").cast(MONEY_SUM).alias("revenue"),
+        F.sum("gross_profit").cast(MONEY_SUM).alias("gross_profit"))
+    targets = products.select(F.col("id").alias("product_id"), "target_margin").dropDuplicates(["product_id"])
+    realised = F.when(F.col("revenue") != 0,
+                      F.col("gross_profit").cast("double") / F.col("revenue").cast("double"))
+    return per.join(targets, "product_id", "left").select(
+        "product_id", "month", "sales", "revenue", "gross_profit", realised.alias("realised_margin"),
+        "target_margin", (realised - F.col("target_margin").cast("double")).alias("drift"))

@@ -271,3 +271,9 @@ def dashboard(spark: SparkSession, tables_dir: str, as_of=AS_OF, days=7) -> Data
 
     t = _t(spark, tables_dir)
     return build(t.transactions, t.products, t.stock_lots, parse_date(as_of), days)
+
+
+def margin_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Realised margin of sales per product and local month against the catalogue target."""
+    t = _t(spark, tables_dir)
+    return reports.margin_drift(t.transactions, t.products)
