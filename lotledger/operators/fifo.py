@@ -23,7 +23,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ from lotledger.operators.admission import admit_in_order
 from lotledger.operators.ingest import validate_commands
 from lotledger.operators.lots import accepted_lots
 from lotledger.schemas import MONEY, QTY, QTY_SUM, RATE, VALUE
+from lotledger.sources.checkpoints import keep
 
 ORDER_COLS = ["o1", "k_ts", "k_ts2", "k_str", "k_int", "row_id"]
 LOG_KINDS = ("purchase", "sale", "nrv")
@@ -275,18 +275,16 @@ class FifoRun:
             return self.stream
         # The scan reads the fold's output twice (chunk windows and chunk
         # totals); keep it so the fold runs once.
-        return admit_in_order(self.stream, ORDER_COLS).persist(StorageLevel.MEMORY_AND_DISK)
+        return keep(admit_in_order(self.stream, ORDER_COLS))
 
     @cached_property
     def positioned(self) -> DataFrame:
         """The positioned stream, kept once per run.
 
         Several outputs read it; Spark does not reuse exchanges above a Python
-        map, so without persisting each output would fold again. Partitions
-        spill to disk when memory is short and are recomputed from lineage
-        if an executor is lost.
+        map, so without keeping it each output would fold again.
         """
-        return position_stream(self.decided, self.cfg).persist(StorageLevel.MEMORY_AND_DISK)
+        return keep(position_stream(self.decided, self.cfg))
 
     @cached_property
     def swept(self) -> DataFrame:

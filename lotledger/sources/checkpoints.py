@@ -6,6 +6,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` and build it now, once.
+
+    Plans that read a persisted result in several places would otherwise
+    start several stages that each compute the not-yet-built cache. Cached
+    partitions spill to disk and are recomputed from lineage if an executor
+    is lost.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
