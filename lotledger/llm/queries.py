@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import credentials, language, licences, packing, quality, sharding
+from lotledger.llm import credentials, language, licences, near_copies, packing, quality, sharding
 from lotledger.llm.licence_texts import NOTICES, PHRASES
 
 
@@ -46,6 +46,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-copies of every document, by three-word shingles and a similarity of 0.85."""
+    return near_copies.near_copies(documents(spark, tables_dir), width=3, percent=85)
+
+
 def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document states, and where its licence phrases stand."""
     def joined(labels):
