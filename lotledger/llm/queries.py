@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import credentials, language, licences, near_copies, packing, quality, sharding
+from lotledger.llm import credentials, language, licences, near_copies, packing, quality, repeats, sharding
 from lotledger.llm.licence_texts import NOTICES, PHRASES
 
 
@@ -20,6 +20,14 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once all repeated 200-byte strings are cut, as counts and a checksum."""
+    left = repeats.remove_repeats(documents(spark, tables_dir))
+    cut = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return left.select("doc_id", "n_bytes", cut.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.pack(documents(spark, tables_dir), tokenizer_file())
