@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.components import connected_components
+from lotledger.llm.prefilter import likely_in
 from lotledger.sources.checkpoints import materialize
 
 CHUNKS, CHUNK = 11, 6
@@ -228,14 +229,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     sets = materialize(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                        .agg(F.min("doc_id").alias("node"), F.min("signature").alias("signature")))
     keys = index_keys(sets)
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = keys.join(shared, "key").join(sets.select("node", "signature"), "node")
+    shared = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    met = likely_in(keys, "key", shared).join(shared, "key").join(sets.select("node", "signature"), "node")
     maybe = dealt_by_block(met, "key", F.col("n")).select("task", "node", "signature").mapInArrow(
         link_close_signatures, "a long, b long")
     groups = connected_components(maybe)
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
-    held = texts.join(groups.join(sizes, "component"), "node")
+    held = likely_in(texts, "node", groups).join(groups.join(sizes, "component"), "node")
     linked = connected_components(linked_nodes(dealt_by_block(held, "component", F.col("n")), width, percent))
     by_set = sets.join(linked, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
     found = prints.drop("signature").join(by_set, same_set, "left")
