@@ -29,6 +29,8 @@ GRAM = 64
 PART = 1 << 18
 #: Bytes of text in one suffix array.
 SHARD = 1 << 20
+#: Ends a text in a shard; UTF-8 never has this byte.
+BREAK = b"\xff"
 #: Stretches of one anchor in a shard.
 MOST_ALIKE = 4000
 
@@ -119,8 +121,8 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["row_key", "first", "last", "anchor", "whole"])
 
 
-def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of ``data`` sorted by their first ``depth`` values at least, and each one's rank.
+def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of ``data`` in order, and the place of each.
 
     Larsson and Sadakane's refinement: suffixes are grouped by a prefix, and each round sorts
     only groups of several, by the ranks of what follows the prefix, which doubles it.
@@ -138,7 +140,7 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     rank[order] = np.repeat(heads, np.diff(np.append(heads, n)))
     sizes = np.repeat(np.diff(np.append(heads, n)), np.diff(np.append(heads, n)))
     open_places = np.flatnonzero(sizes > 1)
-    while len(open_places) and known < depth:
+    while len(open_places):
         own = order[open_places]
         group, after = rank[own], rank[np.minimum(own + known, n)] + 1
         resort = np.argsort(group * (n + 2) + after, kind="stable")
@@ -149,31 +151,29 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         rank[own] = np.repeat(open_places[heads], lengths)
         open_places = open_places[np.repeat(lengths, lengths) > 1]
         known *= 2
-    return order, np.argsort(order, kind="stable")
+    return order, rank[:n]
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, place: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                     limit: int) -> np.ndarray:
-    """Kasai's common prefix, up to ``limit``, of each suffix with the one sorted before it.
+    """Kasai's common prefix, up to ``limit``, of each window with the suffix sorted before it.
 
     All texts (``starts``, ``ends``) advance side by side. Going one byte on loses at most one
-    byte of the common prefix, so each text compares only what lies beyond. Suffixes end with their text.
+    byte of the common prefix, so each text compares only what lies beyond.
     """
-    end_of = np.repeat(ends, ends - starts)
     out = np.zeros(len(data), np.int64)
     shared = np.zeros(len(starts), np.int64)
     for step in range(int((ends - starts).max()) - limit + 1):
         lane = np.flatnonzero(starts + step + limit <= ends)
         here = starts[lane] + step
         before = order[place[here] - 1]
-        room = np.minimum(limit, np.where(place[here] > 0, end_of[before] - before, 0))
-        length = np.minimum(np.maximum(shared[lane] - 1, 0), room)
-        going = np.flatnonzero(length < room)
+        length = np.maximum(shared[lane] - 1, 0)
+        going = np.flatnonzero(place[here] > 0)
         while len(going):
-            same = data[here[going] + length[going]] == data[before[going] + length[going]]
-            going = going[same]
+            at = before[going] + length[going]
+            going = going[(at < len(data)) & (data[here[going] + length[going]] == data[np.minimum(at, len(data) - 1)])]
             length[going] += 1
-            going = going[length[going] < room[going]]
+            going = going[length[going] < limit]
         out[here], shared[lane] = length, length
     return out
 
@@ -184,12 +184,12 @@ def repeated_in_shard(texts: list[bytes], whole: np.ndarray) -> tuple[np.ndarray
     ``whole`` marks texts that occur elsewhere as a whole.
     """
     lengths = np.array([len(t) for t in texts])
-    ends = np.cumsum(lengths)
-    starts = ends - lengths
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    order, place = suffix_array(data, WINDOW)
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    ends = starts + lengths
+    data = np.frombuffer(b"".join(t + BREAK for t in texts), np.uint8)
+    order, place = suffix_array(data)
     shared = common_prefixes(data, order, place, starts, ends, WINDOW)
-    text = np.repeat(np.arange(len(texts)), lengths)
+    text = np.repeat(np.arange(len(texts)), lengths + 1)
     windows = order[order + WINDOW <= ends[text[order]]]
     string = np.cumsum(shared[windows] < WINDOW) - 1
     times = np.bincount(string) + np.bincount(string, weights=whole[text[windows]])
