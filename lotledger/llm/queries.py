@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import credentials, language, licences, near_copies, packing, quality, repeats, sharding
+from lotledger.llm import credentials, language, leaks, licences, near_copies, packing, quality, repeats, sharding
 from lotledger.llm.licence_texts import NOTICES, PHRASES
 
 
@@ -54,6 +54,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, and which."""
+    return leaks.find_leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-copies of every document, by three-word shingles and a similarity of 0.85."""
     return near_copies.near_copies(documents(spark, tables_dir), width=3, percent=85)
