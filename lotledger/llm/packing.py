@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,12 @@ class Encoder:
         return self.encode_whole(first) + b"".join(map(self.words.__getitem__, rest))
 
 
+@cache
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a worker process, with the words that earlier ones met."""
+    return Encoder(tokenizer_json)
+
+
 def piece_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
     """Lengths into which a document of ``n`` ids is cut, in order."""
     full, rest = divmod(n, capacity)
@@ -158,7 +165,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = Encoder(shared.value)
+        encoder = encoder_of(shared.value)
         packer = HarmonicPacker(TaskContext.get().partitionId(), capacity)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
