@@ -17,8 +17,8 @@ ASSIGNMENT = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 PATTERNS = {"assign": ASSIGNMENT, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}"}
 LEAST_VALUE = 6
 RANDOM = "random"
-#: Words that the models judge: long ones with a digit.
-LONG_WORD = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+#: Words that the models judge: long ones with a digit and a letter.
+LONG_WORD = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
 IDENTIFIER = r"(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9_-]{5,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET) + 1
@@ -84,27 +84,28 @@ def _pairs(value: Column) -> Column:
 def train_markov_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each character pair.
 
-    ``samples`` has ``value`` and ``random``; null values and labels are left out. Every
-    class starts with one even share of counts, so unseen pairs stay finite. Random
-    strings also follow the uniform model in part, as keys of other alphabets occur.
+    ``samples`` has ``value`` and ``random``; null values and labels are left out. Rare pairs
+    lean on how often their second character occurs at all. Random strings also follow the
+    uniform model in part, as keys of other alphabets occur.
     """
     counts = {(r.random, r.pair): r["count"] for r in samples.where("value is not null and random is not null")
               .select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
               .collect()}
     rates = {}
     for kind in (True, False):
-        for first in range(SIZE):
-            row = [counts.get((kind, first * SIZE + c), 0) for c in range(SIZE)]
-            total = sum(row)
-            rates |= {(kind, first * SIZE + c): (n + 0.5) / (total + 0.5 * SIZE) for c, n in enumerate(row)}
+        table = [[counts.get((kind, first * SIZE + c), 0) for c in range(SIZE)] for first in range(SIZE)]
+        everywhere = [sum(column) + 0.5 for column in zip(*table, strict=True)]
+        shares = [n / sum(everywhere) for n in everywhere]
+        for first, row in enumerate(table):
+            rates |= {(kind, first * SIZE + c): (n + 2 * shares[c]) / (sum(row) + 2) for c, n in enumerate(row)}
     even = 1 / (SIZE - 1)
     return [math.log((rates[True, p] + even) / 2 / rates[False, p]) for p in range(SIZE * SIZE)]
 
 
-def find_credentials(docs: DataFrame, ratios: list[float], threshold: float = 1.0) -> DataFrame:
+def find_credentials(docs: DataFrame, ratios: list[float], threshold: float = 3.0) -> DataFrame:
     """Add ``found`` to ``docs``: all spans of ``text``, as (start, rank, end, kind, value) by start.
 
-    Besides the fixed patterns, a long word with a digit is reported as ``random`` where its
+    Besides the fixed patterns, a long word with a digit and a letter is reported as ``random`` where its
     mean log-likelihood ratio per character pair exceeds ``threshold`` and no pattern's span
     touches it. Positions count characters from 0. A null text has no spans; repeated rows are
     scanned alike; a column named ``found`` is replaced, all others are kept.
