@@ -51,11 +51,9 @@ def link_invoices(links: DataFrame, transactions: DataFrame) -> tuple[DataFrame,
     purchases = transactions.where(F.col("type") == "purchase").select("id", "group_id")
     l = links.join(purchases.select(F.col("id").alias("_tid"), F.col("group_id").alias("_gid")),
                    links["transaction_id"] == F.col("_tid"), "left")
-    exts = "|".join(e for e, _ in INVOICE_TYPES)
     name_len = F.length(F.trim(F.col("file_name")))
     expected = F.concat(F.col("_gid"), F.lit(INVOICE_STEM))
-    path_ok = (F.startswith(F.col("file_path"), expected)
-               & F.substring(F.col("file_path"), F.length(expected) + 1, 1 << 20).rlike(f"^({exts})$"))
+    path_ok = F.col("file_path").isin(*(F.concat(expected, F.lit(e)) for e, _ in INVOICE_TYPES))
     reason = (F.when(F.col("_tid").isNull(), F.lit("not_a_purchase"))
               .when(F.col("file_name").isNull() | (name_len < 1) | (name_len > 255), F.lit("bad_name"))
               .when(~path_ok, F.lit("bad_path")))
@@ -89,7 +87,7 @@ def resolve_invoices(transactions: DataFrame, files: DataFrame) -> DataFrame:
     legacy_prefix = F.concat(F.col("id"), F.lit(INVOICE_STEM))
     prefix = F.when(F.startswith(path, group_prefix), group_prefix).otherwise(legacy_prefix)
     starts = F.startswith(path, prefix)
-    ext = F.when(starts, F.substring(path, F.length(prefix) + 1, 1 << 20))
+    ext = F.when(starts, F.substring(path, F.length(prefix) + 1, F.length(path)))
     ctype = _type_of(ext, INVOICE_TYPES)
     stored = files.select(F.col("path").alias("_fp"), F.col("length").alias("_len")).dropDuplicates(["_fp"])
     base = p.select("id", path.alias("path"), "supplier_invoice_filename",

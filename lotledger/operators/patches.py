@@ -226,6 +226,7 @@ def patch_sales(checked: DataFrame, transactions: DataFrame, cfg: LedgerConfig =
     p = (F.when(F.col("last_.unit_price"), F.col("last_.raw_unit_price").try_cast(NUM))
          .when(F.col("price_").isNotNull(), F.round(F.col("price_.v"), 2))
          .otherwise(F.col("unit_price")))
+    p = p.cast("decimal(22,10)")  # leaves room for every digit of the products below
     vat = _pick("vat_rate").cast(RATE)
     subtotal = round_money(p * F.col("quantity"))
     return j.select("id", _pick("description").alias("description"), _pick("occurred_at").alias("occurred_at"),
@@ -252,6 +253,11 @@ def patch_adjustments(checked: DataFrame, transactions: DataFrame, cfg: LedgerCo
                     "patches_applied")
 
 
+def _of_lot(edited: str, new: Column, own: str) -> Column:
+    """The purchase's value where an edit was accepted, else what the lot holds: it may be partly sold."""
+    return F.when(F.col("lot_id").isNotNull(), F.when(F.col(edited).isNotNull(), new).otherwise(F.col(own)))
+
+
 def patch_purchases(checked: DataFrame, transactions: DataFrame, stock_lots: DataFrame, suppliers: DataFrame,
                     cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Purchases and their lots after accepted patches.
@@ -270,7 +276,8 @@ def patch_purchases(checked: DataFrame, transactions: DataFrame, stock_lots: Dat
     lots = lot_per_transaction(stock_lots).select(
         F.col("source_transaction_id").alias("_tid"), F.col("id").alias("lot_id"),
         F.col("unit_cost").alias("_lc"), F.col("carrying_unit_cost").alias("_lk"),
-        F.col("supplier_id").alias("_lsid"), F.col("purchase_date").alias("_ld"))
+        F.col("supplier_id").alias("_lsid"), F.col("purchase_date").alias("_ld"),
+        F.col("quantity_in").alias("_lin"), F.col("quantity_remaining").alias("_lleft"))
     keys = supplier_keys(suppliers).select(F.col("name_key").alias("_k"), F.col("supplier_id").alias("_sid"))
     j = (transactions.join(f, transactions["id"] == f["target_id"])
          .join(lots, F.col("id") == F.col("_tid"), "left")
@@ -285,9 +292,9 @@ def patch_purchases(checked: DataFrame, transactions: DataFrame, stock_lots: Dat
     return j.select(
         "id", "lot_id", _pick("description").alias("description"), occurred.alias("occurred_at"),
         qty.alias("quantity"), cost.alias("unit_price"), round_money(qty * cost).alias("subtotal"),
-        F.when(F.col("lot_id").isNotNull(), qty).alias("lot_quantity_in"),
-        F.when(F.col("lot_id").isNotNull(), qty).alias("lot_quantity_remaining"),
-        F.when(F.col("lot_id").isNotNull(), cost).alias("lot_unit_cost"),
+        _of_lot("quantity_", qty, "_lin").alias("lot_quantity_in"),
+        _of_lot("quantity_", qty, "_lleft").alias("lot_quantity_remaining"),
+        _of_lot("unit_cost_", cost, "_lc").alias("lot_unit_cost"),
         carrying.alias("lot_carrying_unit_cost"),
         F.when(F.col("occurred_at_").isNotNull(), local_date(occurred, cfg)).otherwise(F.col("_ld")).alias("purchase_date"),
         "supplier_key",

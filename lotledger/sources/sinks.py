@@ -36,14 +36,19 @@ def is_complete(spark: SparkSession, snapshot: str) -> bool:
 
 
 def publish(spark: SparkSession, staging: str, final: str) -> None:
-    """Move a fully written staging folder to its final name and mark it complete."""
+    """Mark a fully written staging folder complete and move it to its final name in one step.
+
+    A folder of that name without the mark is what a stopped run left; it is set aside, not deleted.
+    """
     fs, src, jvm = _fs(spark, staging)
     dst = jvm.org.apache.hadoop.fs.Path(final)
-    if fs.exists(dst):
+    if is_complete(spark, final):
         raise FileExistsError(f"snapshot {final} already exists")
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{staging}/{COMPLETE_MARKER}"), False).close()
+    if fs.exists(dst):
+        fs.rename(dst, jvm.org.apache.hadoop.fs.Path(f"{staging}-stopped"))
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {final}")
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{final}/{COMPLETE_MARKER}"), False).close()
 
 
 def write_snapshot(spark: SparkSession, root: str, name: str, tables: dict[str, tuple[DataFrame, list[str]]]) -> str:
@@ -94,9 +99,9 @@ def read_snapshot_lots(spark: SparkSession, snapshot: str) -> DataFrame:
 
 CSV_HEADER = ["time", "product", "quantity", "unit", "price", "net_sales", "vat_pct", "vat", "cogs",
               "gross_profit", "note"]
-# A cell that, after leading whitespace or control characters, starts with one
-# of these could run as a spreadsheet formula.
-FORMULA_START = r"^[\s\x00-\x1F]*[=+\-@]"
+# Spreadsheets run a cell as a formula if one of these signs comes first, not counting
+# control characters and white space of any script.
+FORMULA_START = r"(?U)\A[\p{Cntrl}\p{IsWhite_Space}]*+[-=+@]"
 
 
 def neutralise(cell: Column) -> Column:

@@ -86,7 +86,7 @@ class LedgerTables:
     # Exported tables may hold identical copies of a row; these views keep one.
     @cached_property
     def transactions(self) -> DataFrame:
-        return distinct_by(self.ledger_entries, "id")
+        return distinct_by(self.ledger_entries, "id", "type", "occurred_at")
 
     @cached_property
     def commands(self) -> DataFrame:
@@ -97,9 +97,13 @@ class LedgerTables:
         return distinct_by(self.order_requests, "request_id")
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key, for tables whose repeated keys are identical copies."""
-    return df.dropDuplicates([key])
+def distinct_by(df: DataFrame, key: str, *filtered: str) -> DataFrame:
+    """Keep one row per key, for tables whose repeated keys are identical copies.
+
+    Copies agree in every column, so naming ``filtered`` ones too keeps the same rows and lets
+    filters on them pass the removal of copies and reach the scan.
+    """
+    return df.dropDuplicates([key, *filtered])
 
 
 TRANSACTION_TYPES = ("purchase", "sale", "expense", "adjustment")
