@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from lotledger.operators.audit import match_lots_to_purchases
+from lotledger.operators.posting import post_purchases
 from lotledger.plans import editing, reporting
 from lotledger.sources import sinks
 from lotledger.sources.tables import LedgerTables
@@ -39,3 +43,33 @@ def test_snapshot_is_written_again_after_a_stop(spark, scratch):
 def test_formula_guard_covers_unicode_white_space(spark):
     rows = spark.createDataFrame([(" =1+1",), ("plain",), ("\t-2",), ("a=b",)], "c string")
     assert [r[0] for r in rows.select(sinks.neutralise(F.col("c"))).collect()] == ["' =1+1", "plain", "'\t-2", "a=b"]
+
+
+def test_one_oversized_purchase_leaves_the_others(spark, sf_small):
+    t = LedgerTables(spark, sf_small)
+    rows = [("big", "1000000", "1000000000"), ("plain", "2.5", "3.01")]
+    commands = spark.createDataFrame(rows, "command_id string, quantity string, unit_cost string").select(
+        "command_id", F.col("quantity").cast("decimal(14,3)").alias("quantity"),
+        F.col("unit_cost").cast("decimal(16,2)").alias("unit_cost"), F.lit("purchase").alias("kind"),
+        F.lit(True).alias("valid"), F.lit("p").alias("product_id"), F.lit(None).cast("string").alias("supplier"),
+        F.current_timestamp().alias("posted_at"))
+    lots = {r.lot_id: r.subtotal for r in post_purchases(commands, t.products, t.suppliers).collect()}
+    assert lots["big"] is None and str(lots["plain"]) == "7.53"
+
+
+def test_lots_match_purchases_up_to_ten_seconds_away(spark, sf_small):
+    t = LedgerTables(spark, sf_small)
+    at = dt.datetime(2024, 1, 1, 0, 0, 9)
+    gaps = {"same": 0.0, "before": -10.0, "after": 10.0, "late": 10.001, "early": -10.001}
+    times = spark.createDataFrame([(n, at, at + dt.timedelta(seconds=g)) for n, g in gaps.items()],
+                                  "name string, made timestamp, bought timestamp")
+
+    def filled(table, columns):
+        return times.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema])
+
+    one = {"product_id": F.col("name"), "quantity_in": F.lit(1), "quantity": F.lit(1), "unit_cost": F.lit(5),
+           "unit_price": F.lit(5), "id": F.col("name")}
+    lots = filled(t.stock_lots, one | {"created_at": F.col("made")})
+    bought = filled(t.ledger_entries, one | {"type": F.lit("purchase"), "created_at": F.col("bought")})
+    found = {r.lot_id: r.status for r in match_lots_to_purchases(lots, bought).collect()}
+    assert found == {"same": "linked", "before": "linked", "after": "linked", "late": "none", "early": "none"}
