@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +21,42 @@ from pyspark.sql import functions as F
 CAPACITY = 2048
 #: Shortest length class made by halving; what a document leaves below it becomes its tail.
 GRAIN = 32
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 #: A space inside white space, or at the end of it, doesn't start a new token.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+LATIN = r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]"
+LATIN_WORD = re.compile(f"{LATIN}+")
+#: Tokens also end where a Latin letter meets another ASCII character, and around a lone line feed.
+TOKEN_END = re.compile(rf"(?<={LATIN})(?=[\x00-@\[-`{{-\x7f])|(?<=\S\n)(?=\S)")
+#: Byte-level BPE writes printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
+PLAIN_BYTES = {*range(0x21, 0x7f), *range(0xa1, 0xad), *range(0xae, 0x100)}
+BYTE_SIGNS = dict(zip((b for b in range(256) if b not in PLAIN_BYTES), range(0x100, 0x200)))
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
 class WordIds(dict):
-    """Token ids, as little-endian uint32 bytes, of a word led by a space."""
+    """Token ids, as little-endian uint32 bytes, of a word and what stands before it (``lead``).
 
-    def __init__(self, encode):
+    Only words of one part are kept, as most texts repeat those. A full cache starts
+    anew and takes over the words that are met again.
+    """
+
+    def __init__(self, encode, lead: str, inner: WordIds | None = None):
         super().__init__()
-        self.encode = encode
+        self.encode, self.lead = encode, lead
+        self.inner = self if inner is None else inner
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        first, *rest = TOKEN_END.split(word)
+        if rest:
+            return self[first] + b"".join(map(self.inner.__getitem__, rest))
+        ids = self.earlier.get(word) or self.encode(self.lead, word)
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -56,11 +74,20 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.words = WordIds(self.encode_whole)
+        self.model = self.tokenizer.model
+        self.words = WordIds(self.encode_part, " ", WordIds(self.encode_part, ""))
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def encode_part(self, lead: str, part: str) -> bytes:
+        """Ids of a part of a word; a run of Latin letters needs no splitting and goes to the model itself."""
+        if not LATIN_WORD.fullmatch(part):
+            return self.encode_whole(lead + part)
+        signs = (lead + part).encode().decode("latin-1").translate(BYTE_SIGNS)
+        ids = [token.id for token in self.model.tokenize(signs)]
+        return pack_ids(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str) -> bytes:
         if INNER_SPACE.search(text):
             return self.encode_whole(text)
