@@ -47,3 +47,27 @@ def test_commands_only_posting_matches_fold(spark, sf_small):
     adj = {r.id: r.gross_profit for r in merged.transactions.where(F.col("type") == "adjustment").collect()}
     want_adj = {r.command_id: r.adjustment for r in run.nrv_adjustments.where("posted").collect()}
     assert adj == want_adj
+
+
+def test_every_purchase_is_posted_or_rejected_and_lots_name_theirs(spark, sf_small, scratch):
+    t = LedgerTables(spark, sf_small)
+    some = t.ledger_commands.where("kind = 'purchase' and new_product is not null and product_id is null").limit(1)
+    nameless = some.withColumn("command_id", F.lit("nameless")).withColumn("quantity", F.lit(2).cast("decimal(14,3)")) \
+        .withColumn("unit_cost", F.lit(500).cast("decimal(16,2)")).withColumn("supplier", F.lit(" Green Farm ")) \
+        .withColumn("new_product", F.col("new_product").withField("name", F.lit(" ")))
+    named = nameless.withColumn("command_id", F.lit("named")).withColumn(
+        "new_product", F.expr("named_struct('name', 'Fern', 'category', 'Greens', 'unit', 'stem', "
+                              "'reorder_level', cast(1 as decimal(14,3)), 'target_margin', cast(0.4 as decimal(5,4)))"))
+    commands = t.ledger_commands.where("kind = 'purchase'").unionByName(nameless).unionByName(named)
+    root = f"{scratch}/complete"
+    snap = posting.post_slice(spark, commands, t.order_requests.limit(0), accepted_lots(t.stock_lots), t.products,
+                              root, "one")
+    posted = {r.id for r in spark.read.parquet(f"{snap}/ledger_entries").select("id").collect()}
+    rejected = {r.id: r.reasons for r in spark.read.parquet(f"{snap}/rejects").collect()}
+    assert posted | set(rejected) == {r.command_id for r in commands.select("command_id").distinct().collect()}
+    assert not posted & set(rejected)
+    assert rejected["nameless"] == ["bad_new_product"]
+    lots = {r.lot_id: r for r in spark.read.parquet(f"{snap}/lots").collect()}
+    assert (lots["named"].source_transaction_id, lots["named"].supplier) == ("named", "Green Farm")
+    opening = {r.id: r.source_transaction_id for r in accepted_lots(t.stock_lots).collect()}
+    assert all(lots[i].source_transaction_id == link for i, link in opening.items() if i in lots)
