@@ -88,6 +88,18 @@ def test_packing_keeps_every_id_once(docs, rows, nothing):
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_ids_by_word_equal_ids_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 50)  # so that the cache starts anew many times
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = packing.Encoder(f.read())
+    parts = ["a", "Bo", "é", "œ", "'s", "'", "don't", "1", "²", "٣", "\n", "\n\n", " ", "  ", "\t", ".", ",", "_", "中", "я",
+             "😀", "\u0301", "\xa0", "\u2003", "\r\n", "<|endoftext|>", "×", "ʰ", "\x00", "\x85", "\xad"]
+    rng = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 10)))
+        assert encoder.encode(text) == encoder.encode_whole(text), repr(text)
+
+
 def test_language_is_recognised_on_held_out_texts(spark, docs, nothing):
     made = [(i, prose(i, 40, "abcdeghio" if i % 2 else "klmnprstu"), "one" if i % 2 else "two") for i in range(120)]
     table = spark.createDataFrame(made, "doc_id long, text string, lang string")
