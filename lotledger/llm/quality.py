@@ -16,14 +16,14 @@ from lotledger.sources.checkpoints import materialize
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 FEATURES = ("_length", "_symbols", "_lines", "_repeats")
-#: Smallest standard deviation of each feature: wording varies this much in any sound text.
-LEAST_SPREAD = (0.6, 0.9, 0.9, 0.9)
+#: Added to each feature's spread: most sound texts have no symbols or repeats at all, and a single one is no fault.
+RIDGE = 0.5
 CORE_SHARE = 0.75
 STEPS = 3
-#: Squared distance beyond which a document is rejected; its chance is under 1e-9 for normal data.
-CUTOFF = 50.0
 #: Median of the chi-squared distribution with four degrees of freedom.
 CHI2_MEDIAN = 3.357
+#: Squared distance beyond which a document is rejected: that distribution's 99.9 % quantile.
+CUTOFF = 18.467
 #: Smaller groups take the estimate of their whole language.
 LEAST_GROUP = 100
 
@@ -78,9 +78,9 @@ def _estimate(core: DataFrame, keys: list[str]) -> DataFrame:
     means = [F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)]
     spread = [F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i in range(len(FEATURES)) for j in range(i + 1)]
     out = core.groupBy(*keys).agg(F.count("*").alias("n"), *means, *spread)
-    for i, least in enumerate(LEAST_SPREAD):
+    for i in range(len(FEATURES)):
         for j in range(i + 1):
-            value = F.col(f"c{i}{j}") + (least * least if i == j else 0.0)
+            value = F.col(f"c{i}{j}") + (RIDGE * RIDGE if i == j else 0.0)
             for k in range(j):
                 value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             out = out.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))
@@ -91,9 +91,9 @@ def robust_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group of ``keys``, with a scale for its distances."""
     start = rows.groupBy(*keys).agg(F.count("*").alias("n"), *(
         F.percentile_approx(f, 0.5, 1000).alias(f"m{i}") for i, f in enumerate(FEATURES)))
-    for i, least in enumerate(LEAST_SPREAD):
+    for i in range(len(FEATURES)):
         for j in range(i + 1):
-            start = start.withColumn(f"l{i}{j}", F.lit(least if i == j else 0.0))
+            start = start.withColumn(f"l{i}{j}", F.lit(RIDGE if i == j else 0.0))
     model = start
     for _ in range(STEPS):
         near = rows.join(model.drop("n"), keys).select(*keys, *FEATURES, _distance().alias("_d"))

@@ -196,3 +196,16 @@ def test_quality_statistics_and_outliers(spark, nothing):
     assert all(out[i].kept for i, *_ in good) and not any(out[i].kept for i, *_ in odd)
     assert (out[902].n_dup_lines, out[902].n_repeat_words, out[900].n_symbols) == (8, 108, 420)
     assert quality.judge_quality(nothing).count() == 0
+
+
+def test_each_quality_feature_can_reject_on_its_own(spark):
+    good = [(i, prose(i, 60 + i % 40), "xx", "s") for i in range(150)]
+    # Made-up faults: a menu, a few words said again and again, and one line between all others.
+    menu = " | ".join(prose(901, 60).split())
+    again = prose(902, 150) + " " + " ".join([prose(903, 10)] * 5)
+    line = "\n".join(f"{w}\nabc" for w in prose(904, 60).split())
+    out = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(
+        good + [(901, menu, "xx", "s"), (902, again, "xx", "s"), (903, line, "xx", "s")],
+        "doc_id long, text string, lang string, source string")).collect()}
+    assert all(out[i].kept for i, *_ in good)
+    assert not any(out[i].kept or out[i].base_failed for i in (901, 902, 903))
