@@ -17,8 +17,8 @@ ASSIGNMENT = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 PATTERNS = {"assign": ASSIGNMENT, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}"}
 LEAST_VALUE = 6
 RANDOM = "random"
-#: Words that the models judge: long ones with a digit and a letter.
-LONG_WORD = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
+#: Words that the models judge: all long ones with a letter (digits alone are numbers of cards, accounts or calls).
+LONG_WORD = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{12,}+"
 IDENTIFIER = r"(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9_-]{5,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET) + 1
@@ -102,10 +102,10 @@ def train_markov_models(samples: DataFrame) -> list[float]:
     return [math.log((rates[True, p] + even) / 2 / rates[False, p]) for p in range(SIZE * SIZE)]
 
 
-def find_credentials(docs: DataFrame, ratios: list[float], threshold: float = 3.0) -> DataFrame:
+def find_credentials(docs: DataFrame, ratios: list[float], threshold: float = 1.5) -> DataFrame:
     """Add ``found`` to ``docs``: all spans of ``text``, as (start, rank, end, kind, value) by start.
 
-    Besides the fixed patterns, a long word with a digit and a letter is reported as ``random`` where its
+    Besides the fixed patterns, a word of 12 or more characters with a letter is reported as ``random`` where its
     mean log-likelihood ratio per character pair exceeds ``threshold`` and no pattern's span
     touches it. Positions count characters from 0. A null text has no spans; repeated rows are
     scanned alike; a column named ``found`` is replaced, all others are kept.

@@ -187,6 +187,17 @@ def test_credentials_are_located_and_redacted(spark, docs, nothing):
     assert credentials.find_credentials(nothing, ratios).count() == 0
 
 
+def test_random_strings_need_no_digit(spark):
+    # Made-up keys: letters only, a short one, and one in lower case; then ordinary long words and a number.
+    keys = ["xKqZvWmTbRjHpLcY", "wQzXkVbJmRtP", "qxzvkwjqpzxgvkqj"]
+    plain = ["ghijihghijihghij", "4111222233334444", "================"]
+    samples = [(w, False) for w in prose(5, 3000).split() + plain[:1]] + [("0123456789abcdef" * 2, True)]
+    ratios = credentials.train_markov_models(spark.createDataFrame(samples, "value string, random boolean"))
+    table = spark.createDataFrame([(1, " and ".join(keys + plain))], "doc_id long, text string")
+    (row,) = credentials.find_credentials(table, ratios).collect()
+    assert [s.value for s in row.found] == keys
+
+
 def test_quality_statistics_and_outliers(spark, nothing):
     good = [(i, prose(i, 60 + i % 40), "xx", "s") for i in range(150)]
     odd = [(900, " ".join(w + "%%%%###" for w in prose(900, 60).split()), "xx", "s"), (901, None, None, None),
