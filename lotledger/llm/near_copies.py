@@ -1,14 +1,15 @@
 """Near-copies by a multi-index Hamming join of short MinHash signatures.
 
-Each set of word shingles gets a signature of 66 eight-bit minima. Two signatures that
-differ in at most 21 places must have, among eleven chunks of six places, one that
-differs in at most one: so every chunk is indexed once for each place that may be wrong,
-and all pairs within the threshold meet under some key. Signatures only group the
+Each set of word shingles gets a signature of 66 eight-bit minima, in eleven chunks of six
+places. Every chunk is indexed once for each place that may be wrong, so two signatures meet
+under some key if any chunk differs in at most one place: always up to 21 differences, and
+nearly always beyond. At a similarity of 0.8, 1 pair in 100,000 has no such chunk. Signatures only group the
 documents that may be linked; the links themselves are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,8 @@ from lotledger.sources.checkpoints import materialize
 
 CHUNKS, CHUNK = 11, 6
 PLACES = CHUNKS * CHUNK
-#: Two in each chunk, less one. A pair of similarity 0.85 lies beyond with a chance of 2 in 10,000.
-MOST_ERRORS = 2 * CHUNKS - 1
+#: Chance that a pair just similar enough differs in too many places to be compared in full.
+MISSED = 1e-6
 #: Larger groups are compared block by block, each pair of blocks in its own place.
 BLOCK = 2000
 CACHED_WORDS = 1_000_000
@@ -159,20 +160,28 @@ def links_batch(links: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def link_close_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie together the nodes of each key whose signatures are within ``MOST_ERRORS``, directly or in steps."""
+def most_errors(percent: int) -> int:
+    """Places in which signatures may differ; a pair of that similarity exceeds it with a chance under ``MISSED``."""
+    other, most, beyond = 1 - percent / 100, PLACES, 0.0
+    while most and (beyond := beyond + math.comb(PLACES, most) * other ** most * (1 - other) ** (PLACES - most)) < MISSED:
+        most -= 1
+    return most
+
+
+def link_close_signatures(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Tie together the nodes of each key whose signatures differ in at most ``most`` places, directly or in steps."""
     links = []
     for group in whole_groups(batches):
         nodes = group.column("node").to_numpy()
         marks = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
         if len(nodes) == 2:
-            if (marks[0] != marks[1]).sum() <= MOST_ERRORS:
+            if (marks[0] != marks[1]).sum() <= most:
                 links.append(nodes[None, :])
             continue
         errors = np.zeros((len(nodes), len(nodes)), np.uint8)
         for place in range(PLACES):
             errors += marks[:, place, None] != marks[None, :, place]
-        links.append(np.column_stack([nodes, nodes[spread_least(errors <= MOST_ERRORS)]]))
+        links.append(np.column_stack([nodes, nodes[spread_least(errors <= most)]]))
     yield links_batch(links)
 
 
@@ -214,7 +223,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """Group the documents of ``docs`` (``doc_id``, ``text``) that are linked, directly or in steps.
 
     Two documents are linked if their sets of distinct ``width``-word shingles have a Jaccard
-    similarity of at least ``percent`` / 100 (0.8 or more, for which the index is laid out).
+    similarity of at least ``percent`` / 100 (0.8 or more, for which the index is laid out). A pair
+    right at 0.8 is overlooked with a chance of about 1 in 100,000, more similar ones with a smaller one.
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (smallest linked id) and ``kept``
     (whether that is its own id).
 
@@ -231,8 +241,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     keys = index_keys(sets)
     shared = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     met = likely_in(keys, "key", shared).join(shared, "key").join(sets.select("node", "signature"), "node")
+    most = most_errors(percent)
     maybe = dealt_by_block(met, "key", F.col("n")).select("task", "node", "signature").mapInArrow(
-        link_close_signatures, "a long, b long")
+        lambda batches: link_close_signatures(batches, most), "a long, b long")
     groups = connected_components(maybe)
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))

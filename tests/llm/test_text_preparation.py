@@ -149,6 +149,22 @@ def test_near_copies_match_all_pairs(docs, rows, nothing, monkeypatch):
     assert near_copies.near_copies(nothing).count() == 0
 
 
+def test_near_copies_with_unlike_signatures_are_linked(spark):
+    hashes, pairs = near_copies.WordHashes(), []
+    for seed in range(2000):
+        words = prose(seed, 104).split()
+        changed = [w if i not in (20, 70) else "other" for i, w in enumerate(words)]  # 90 of 110 shingles shared
+        texts = [" ".join(w) for w in (words, changed)]
+        a, b = (near_copies.signature(near_copies.shingles(t, hashes, 5)) for t in texts)
+        if (a != b).sum() > 21:
+            pairs.append(texts)
+    assert pairs
+    table = spark.createDataFrame([(2 * i + k, t) for i, p in enumerate(pairs) for k, t in enumerate(p)],
+                                  "doc_id long, text string")
+    found = near_copies.near_copies(table).collect()
+    assert all(r.component_id == r.doc_id - r.doc_id % 2 for r in found)
+
+
 def test_url_rules_and_model(spark):
     path = urls.matching_rule(F.col("host"), F.col("path"), ["org/", "example.org/en/1", "com/de/"])
     table = spark.createDataFrame([("a.example.org", "/en/12"), ("example.org", "/x"), ("b.com", "/fr"), ("", "")],
