@@ -133,6 +133,15 @@ def test_leaks_are_found_also_when_reworded(spark, docs, nothing):
     assert leaks.common_subsequence([1, 2, 3, 4], [2, 9, 4, 1]) == 2
 
 
+def test_leaks_are_found_when_they_are_widespread(spark):
+    items = [prose(200 + i, 16) for i in range(12)]
+    table = [(i, prose(300 + i, 40 + i % 16) + (" " + items[0] + " " if i % 3 == 0 else " ") + prose(700 + i, 40))
+             for i in range(240)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = leaks.find_leaks(spark.createDataFrame(table, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 0) for i in range(0, 240, 3)]
+
+
 def test_near_copies_match_all_pairs(docs, rows, nothing, monkeypatch):
     def own(text):
         w = (text or "").lower().split()
