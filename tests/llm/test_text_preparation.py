@@ -142,6 +142,14 @@ def test_leaks_are_found_when_they_are_widespread(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 0) for i in range(0, 240, 3)]
 
 
+def test_long_items_are_found(spark):
+    item = prose(80, 1500)
+    table = spark.createDataFrame([(1, prose(81, 90) + " " + item + " " + prose(82, 40)), (2, prose(83, 2000)),
+                                   (3, " ".join(item.split()[:700]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item), (8, prose(84, 30))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.overlap) for r in leaks.find_leaks(table, bench).collect()] == [(1, 7, 1.0)]
+
+
 def test_near_copies_match_all_pairs(docs, rows, nothing, monkeypatch):
     def own(text):
         w = (text or "").lower().split()
