@@ -150,6 +150,15 @@ def test_long_items_are_found(spark):
     assert [(r.doc_id, r.item_id, r.overlap) for r in leaks.find_leaks(table, bench).collect()] == [(1, 7, 1.0)]
 
 
+def test_reworded_items_need_their_answer(spark):
+    item = prose(90, 30)
+    reworded = " ".join(w if i % 10 < 7 else "other" for i, w in enumerate(item.split()))
+    table = spark.createDataFrame([(1, reworded + " it is unknown"), (2, reworded + " it is forty two")],
+                                  "doc_id long, text string")
+    bench = spark.createDataFrame([(5, item, "forty two")], "item_id long, text string, answer string")
+    assert [r.doc_id for r in leaks.find_leaks(table, bench).collect()] == [2]
+
+
 def test_near_copies_match_all_pairs(docs, rows, nothing, monkeypatch):
     def own(text):
         w = (text or "").lower().split()
