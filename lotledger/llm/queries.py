@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import credentials, language, leaks, licences, near_copies, packing, quality, repeats, sharding
+from lotledger.llm import (alignment, classifier, credentials, language, leaks, licences, near_copies, packing, phrases,
+                           quality, repeats, sharding)
 from lotledger.llm.licence_texts import NOTICES, PHRASES
 
 
@@ -15,9 +16,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def tokenizer_file() -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """Vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out(divisor: int, rest: int) -> Column:
+    """Whether a document's id, by its checksum, keeps it out of learning."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor)) == rest, F.lit(False))
 
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +43,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out from learning."""
-    rest = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4))
-    docs = documents(spark, tables_dir).withColumn("held_out", F.coalesce(rest == 2, F.lit(False)))
+    docs = documents(spark, tables_dir).withColumn("held_out", held_out(4, 2))
     learned = language.learn_prototypes(docs.where("not held_out and doc_id is not null"))
     return language.identify(docs.select("doc_id", "held_out", "text"), learned).select(
         "doc_id", "held_out", "lang_pred", "score")
@@ -100,3 +105,21 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether it passes the quality rules."""
     return quality.judge_quality(documents(spark, tables_dir))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of each language."""
+    return phrases.mine_phrases(documents(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by a model of the labelled ones, a third of which is held out from learning."""
+    docs = documents(spark, tables_dir).select("doc_id", held_out(3, 1).alias("held_out"), "text")
+    model = classifier.learn_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out(3, 1)))
+    return classifier.score_quality(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece-based tokenizer agree on each document."""
+    return alignment.align_tokenizers(documents(spark, tables_dir), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
