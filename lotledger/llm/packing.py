@@ -69,11 +69,13 @@ class Encoder:
     be encoded word by word, except where white space runs on.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, names_are_text: bool = True):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = names_are_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.names = [] if names_are_text else [token.content for token in added]
         self.model = self.tokenizer.model
         self.words = WordIds(self.encode_part, " ", WordIds(self.encode_part, ""))
 
@@ -89,16 +91,16 @@ class Encoder:
         return pack_ids(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        if INNER_SPACE.search(text):
+        if INNER_SPACE.search(text) or any(name in text for name in self.names):
             return self.encode_whole(text)
         first, *rest = text.split(" ")
         return self.encode_whole(first) + b"".join(map(self.words.__getitem__, rest))
 
 
 @cache
-def encoder_of(tokenizer_json: str) -> Encoder:
+def encoder_of(tokenizer_json: str, names_are_text: bool) -> Encoder:
     """One encoder for all tasks of a worker process, with the words that earlier ones met."""
-    return Encoder(tokenizer_json)
+    return Encoder(tokenizer_json, names_are_text)
 
 
 def piece_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
@@ -168,7 +170,8 @@ class HarmonicPacker:
             [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 1,
+         names_are_text: bool = True) -> DataFrame:
     """Pack the texts of ``docs`` (``doc_id``, ``text``) into sequences of at most ``capacity`` ids.
 
     Returns one row per piece: its document, its ids (little-endian uint32 bytes),
@@ -177,6 +180,9 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     full sequences of a tail class carry padding (under ``GRAIN * 1.5`` ids); a
     worker's last sequences have a power of two as length.
 
+    The names of special tokens inside texts are plain text; without ``names_are_text`` they
+    become the special tokens' ids, as the tokenizer does by itself.
+
     A null text counts as empty and yields ``end_id`` alone; repeated rows are
     packed as often as they occur; a null ``doc_id`` is kept; an empty table gives
     no rows; other columns are ignored. ``capacity`` must be a power of two.
@@ -192,7 +198,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = encoder_of(shared.value)
+        encoder = encoder_of(shared.value, names_are_text)
         packer = HarmonicPacker(TaskContext.get().partitionId(), capacity)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

@@ -36,7 +36,7 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = packing.pack(documents(spark, tables_dir), tokenizer_file())
+    pieces = packing.pack(documents(spark, tables_dir), tokenizer_file(), names_are_text=False)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
 

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 KEY_BITS = 60
 DIGIT_BITS = 12
+#: Low bits of the key, which tell rows of one text apart.
+ID_BITS = 24
 #: Rows that one task numbers at a time.
 LANE_ROWS = 20_000
 
 
 def order_key(text: Column, doc_id: Column) -> Column:
     """60-bit key: equal texts stand together, and a large group of them can still be cut by id."""
-    by_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 28), 24)
+    by_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 28), ID_BITS)
     return by_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(doc_id), 40))
 
 
@@ -30,7 +32,8 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
     """Keys at which shards 1, 2, ... begin, from ``rows`` of (``key``, ``size``).
 
     A boundary is settled once the bytes below it are within ``tolerance`` of a
-    shard's even share, or once its cell holds a single key. Each round brings
+    shard's even share, or once its cell holds a single key or a single text that
+    fits in a shard. Each round brings
     at most ``4096 * shards`` counts to the driver, however large the table.
     """
     total, targets, found = None, {}, {}
@@ -50,7 +53,8 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
             for i in [i for i, t in targets.items() if i not in found and own and ends[0] <= t <= ends[-1]]:
                 k = next(k for k in range(len(own)) if targets[i] <= ends[k + 1])
                 lower, upper = targets[i] - ends[k], ends[k + 1] - targets[i]
-                if min(lower, upper) <= tolerance * total / shards or not shift:
+                one_text = shift <= ID_BITS and lower + upper <= total / shards
+                if min(lower, upper) <= tolerance * total / shards or one_text or not shift:
                     found[i] = (own[k][0] + (upper < lower)) << shift
                 else:
                     open_cells[own[k][0]] = ends[k]
@@ -64,9 +68,8 @@ def shard_by_bytes(docs: DataFrame, size: Column, shards: int = 40, tolerance: f
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard) to ``docs``.
 
     ``size`` gives a row's weight in bytes. Shards differ from an even share by
-    about ``tolerance``, or by one row where rows are larger than that. Rows with
-    equal ``text`` share a shard, except where a boundary must cut a group to keep
-    the sizes even. Null texts and ids have keys like any other; rows equal in both
+    about ``tolerance``, or by one group of equal ``text`` where groups are larger than
+    that. Such a group shares a shard, unless it is larger than a shard's even share. Null texts and ids have keys like any other; rows equal in both
     can't be told apart and stay together. An empty table gives an empty result.
     Existing columns named ``shard`` or ``slot`` are replaced; all others are kept.
     """

@@ -262,3 +262,28 @@ def test_each_quality_feature_can_reject_on_its_own(spark):
         "doc_id long, text string, lang string, source string")).collect()}
     assert all(out[i].kept for i, *_ in good)
     assert not any(out[i].kept or out[i].base_failed for i in (901, 902, 903))
+
+
+def test_names_of_special_tokens_become_their_ids_only_when_wanted(spark):
+    docs = spark.createDataFrame([(1, "a <|endoftext|> b"), (2, "plain  text")], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = {names: {r.doc_id: r.doc_tokens for r in packing.pack(docs, path, names_are_text=names).collect()}
+              for names in (True, False)}
+    from tokenizers import Tokenizer
+    own = Tokenizer.from_file(path)
+    assert counts[False] == {i: len(own.encode(t, add_special_tokens=False).ids) + 1 for i, t in docs.collect()}
+    assert counts[True][1] > counts[False][1] and counts[True][2] == counts[False][2]
+
+
+def test_equal_texts_share_a_shard_unless_they_fill_one(spark):
+    """Groups of 5 copies fit in a shard; the 300 copies of one text do not."""
+    texts = [prose(i, 20) for i in range(100) for _ in range(5)] + ["large group " * 10] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.shard_by_bytes(docs, F.octet_length("text"), shards=10).collect()
+    places = {}
+    for r in rows:
+        places.setdefault(r.text, set()).add(r.shard)
+    assert {len(p) for t, p in places.items() if not t.startswith("large")} == {1}
+    assert len(places["large group " * 10]) > 2
+    sizes = [sum(len(r.text) for r in rows if r.shard == i) for i in range(10)]
+    assert max(sizes) < 1.2 * min(sizes)
