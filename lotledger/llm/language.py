@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 #: Documents whose n-grams are counted together.
 BLOCK = 64
 CACHED_TRIGRAMS = 50_000
+#: Trigrams whose vectors are added up together.
+STEP = 4096
 
 
 @cache
@@ -33,11 +35,12 @@ def _is_letter() -> np.ndarray:
 
 def _letter_vectors(codes: np.ndarray) -> np.ndarray:
     """Random signs of each letter, drawn from its code point alone."""
+    codes, places = np.unique(codes, return_inverse=True)
     x = codes.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
     x = x + np.arange(1, DIMENSIONS + 1, dtype=np.uint64)[None, :] * np.uint64(0xD1B54A32D192ED03)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return np.where(x >> np.uint64(63), 1, -1).astype(np.int8)
+    return np.where(x >> np.uint64(63), 1, -1).astype(np.int8)[places]
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -56,37 +59,40 @@ def trigrams(text: str | None) -> np.ndarray:
 
 
 class Profiler:
-    """Document profiles; remembers the vectors of trigrams it has met."""
+    """Document profiles; remembers the signs of up to ``CACHED_TRIGRAMS`` trigram vectors."""
 
     def __init__(self):
-        self.known = np.empty(0, np.int64)
-        self.vectors = np.empty((0, DIMENSIONS), np.float32)
+        self.known, self.places = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.signs = np.empty((CACHED_TRIGRAMS, DIMENSIONS), np.int8)
 
     def trigram_vectors(self, grams: np.ndarray) -> np.ndarray:
+        """Vectors of at most ``STEP`` distinct trigrams in rising order."""
         new = np.setdiff1d(grams, self.known, assume_unique=True)
+        if len(self.known) + len(new) > CACHED_TRIGRAMS:
+            self.known, self.places, new = self.known[:0], self.places[:0], grams
         if len(new):
-            if len(self.known) + len(new) > CACHED_TRIGRAMS:
-                self.known, self.vectors, new = self.known[:0], self.vectors[:0], grams
             a, b, c = (_letter_vectors(new >> s & 0x1FFFFF) for s in (42, 21, 0))
-            bound = np.roll(a, 2, axis=1) * np.roll(b, 1, axis=1) * c
+            first = len(self.known)
+            self.signs[first:first + len(new)] = np.roll(a, 2, axis=1) * np.roll(b, 1, axis=1) * c
             known = np.concatenate([self.known, new])
             order = np.argsort(known)
             self.known = known[order]
-            self.vectors = np.concatenate([self.vectors, bound.astype(np.float32)])[order]
-        return self.vectors[np.searchsorted(self.known, grams)]
+            self.places = np.concatenate([self.places, np.arange(first, len(known))])[order]
+        return self.signs[self.places[np.searchsorted(self.known, grams)]].astype(np.float32)
 
     def profiles(self, texts: list[str | None]) -> np.ndarray:
         """One bundled vector per text, all zero where a text has no letter."""
         grams = [trigrams(t) for t in texts]
         distinct, places = np.unique(np.concatenate(grams), return_inverse=True)
-        if not len(distinct):
-            return np.zeros((len(texts), DIMENSIONS), np.float32)
         row = np.repeat(np.arange(len(texts)), [len(g) for g in grams])
-        counts = np.bincount(row * len(distinct) + places, minlength=len(texts) * len(distinct))
-        counts = counts.reshape(len(texts), len(distinct)).astype(np.float32)
+        order = np.argsort(places, kind="stable")
+        places, row = places[order], row[order]
         out = np.zeros((len(texts), DIMENSIONS), np.float32)
-        for at in range(0, len(distinct), 8192):
-            out += counts[:, at:at + 8192] @ self.trigram_vectors(distinct[at:at + 8192])
+        for at in range(0, len(distinct), STEP):
+            own = distinct[at:at + STEP]
+            a, b = np.searchsorted(places, (at, at + STEP))
+            counts = np.bincount(row[a:b] * len(own) + places[a:b] - at, minlength=len(texts) * len(own))
+            out += counts.reshape(len(texts), len(own)).astype(np.float32) @ self.trigram_vectors(own)
         return out
 
 

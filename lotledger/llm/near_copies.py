@@ -28,7 +28,9 @@ PLACES = CHUNKS * CHUNK
 MISSED = 1e-6
 #: Larger groups are compared block by block, each pair of blocks in its own place.
 BLOCK = 2000
-CACHED_WORDS = 1_000_000
+#: Rows of a group that are compared with all others at a time.
+STRIP = 256
+CACHED_WORDS = 200_000
 
 _random = np.random.default_rng(20240607)
 MULTIPLIERS = _random.integers(1 << 62, 1 << 63, PLACES, dtype=np.uint64) | np.uint64(1)
@@ -123,7 +125,8 @@ def dealt_by_block(rows: DataFrame, key: str, size: Column) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
         F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     return (rows.withColumn("_pair", F.explode(pairs))
-            .withColumn("task", F.xxhash64(key, "_pair")).drop("_pair").repartition("task"))
+            .withColumn("task", F.xxhash64(key, "_pair")).drop("_pair").repartition("task")
+            .sortWithinPartitions("task", "node"))
 
 
 def spread_least(near: np.ndarray) -> np.ndarray:
@@ -140,19 +143,28 @@ def spread_least(near: np.ndarray) -> np.ndarray:
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each ``task`` of a partition, nodes in rising order and once each."""
-    got = list(batches)
-    if not got:
-        return
-    table = pa.Table.from_batches(got).sort_by([("task", "ascending"), ("node", "ascending")])
-    tasks, nodes = (table.column(c).to_numpy() for c in ("task", "node"))
-    fresh = np.ones(len(tasks), bool)
-    fresh[1:] = (tasks[1:] != tasks[:-1]) | (nodes[1:] != nodes[:-1])
-    table, tasks = table.filter(pa.array(fresh)), tasks[fresh]
-    edges = np.flatnonzero(np.concatenate(([True], tasks[1:] != tasks[:-1], [True])))
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        if b - a > 1:
-            yield table.slice(a, b - a)
+    """The rows of each ``task`` from sorted batches, every node once; holds one group and one batch at a time."""
+    def groups(table: pa.Table, edges: np.ndarray) -> Iterator[pa.Table]:
+        nodes = table.column("node").to_numpy()
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            own = nodes[a:b]
+            if own[0] != own[-1]:
+                group = table.slice(a, b - a)
+                again = own[1:] == own[:-1]
+                yield group.filter(pa.array(np.concatenate(([True], ~again)))) if again.any() else group
+
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest else table
+        tasks = table.column("task").to_numpy()
+        edges = np.concatenate(([0], np.flatnonzero(tasks[1:] != tasks[:-1]) + 1))
+        yield from groups(table, edges)
+        rest = table.slice(edges[-1])
+    if rest:
+        yield from groups(rest, np.array([0, rest.num_rows]))
 
 
 def links_batch(links: list[np.ndarray]) -> pa.RecordBatch:
@@ -185,23 +197,33 @@ def link_close_signatures(batches: Iterator[pa.RecordBatch], most: int) -> Itera
     yield links_batch(links)
 
 
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Number of shingles that each two of ``sets`` share."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    distinct, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    renamed = np.cumsum(times > 1) - 1
+def close_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which two of ``sets`` have a Jaccard similarity of at least ``percent`` / 100, as a matrix.
+
+    Shared shingles are counted in products of 0-1 matrices: some columns at a time, and the
+    test a strip of rows at a time.
+    """
+    n, sizes = len(sets), np.array([len(s) for s in sets], np.int32)
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     in_two = times[column] > 1
+    renamed = np.cumsum(times > 1, dtype=np.int32) - 1
     owner, column = owner[in_two], renamed[column[in_two]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    counts = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(64, (1 << 23) // len(sets))
+    shared = np.zeros((n, n), np.float32)
+    width = max(64, (1 << 21) // n)
     for first in range(0, int((times > 1).sum()), width):
         a, b = np.searchsorted(column, (first, first + width))
-        held = np.zeros((len(sets), width), np.float32)
+        held = np.zeros((n, width), np.float32)
         held[owner[a:b], column[a:b] - first] = 1
-        counts += held @ held.T
-    return counts
+        for at in range(0, n, STRIP):
+            shared[at:at + STRIP] += held[at:at + STRIP] @ held.T
+    near = np.empty((n, n), bool)
+    for at in range(0, n, STRIP):
+        both = shared[at:at + STRIP].astype(np.int64)
+        near[at:at + STRIP] = 100 * both >= percent * (sizes[at:at + STRIP, None] + sizes[None, :] - both)
+    return near
 
 
 def linked_nodes(groups: DataFrame, width: int, percent: int) -> DataFrame:
@@ -210,9 +232,7 @@ def linked_nodes(groups: DataFrame, width: int, percent: int) -> DataFrame:
         hashes, links = WordHashes(), []
         for group in whole_groups(batches):
             nodes = group.column("node").to_numpy()
-            sets = [shingles(t.as_py(), hashes, width) for t in group.column("text")]
-            sizes, shared = np.array([len(s) for s in sets]), shared_counts(sets).astype(np.int64)
-            near = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+            near = close_sets([shingles(t.as_py(), hashes, width) for t in group.column("text")], percent)
             links.append(np.column_stack([nodes, nodes[spread_least(near)]]))
         yield links_batch(links)
 
