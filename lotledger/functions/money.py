@@ -18,8 +18,8 @@ D38 = "decimal(38,0)"
 
 
 def round_money(x: Column) -> Column:
-    """Round half away from zero to 2 places, typed as money."""
-    return F.round(x, 2).cast(MONEY)
+    """Round half away from zero to 2 places, typed as money; null where the type has no room."""
+    return F.round(x, 2).try_cast(MONEY)
 
 
 def ceil_div(num: Column, den: Column) -> Column:
@@ -38,7 +38,7 @@ def margin_price(cogs: Column, quantity: Column, margin: Column, step: int = 100
     q = (quantity * 1000).cast(D38)
     m = (margin * 10000).cast(D38)
     k = ceil_div(c * F.lit(100000).cast(D38), F.lit(step).cast(D38) * q * (F.lit(10000).cast(D38) - m))
-    return (k.cast(D38) * F.lit(step)).cast(MONEY)
+    return (k.cast(D38) * F.lit(step)).try_cast(MONEY)
 
 
 def unit_margin_price(unit_cost: Column, margin: Column, step: int = 100) -> Column:
@@ -46,7 +46,7 @@ def unit_margin_price(unit_cost: Column, margin: Column, step: int = 100) -> Col
     c = (unit_cost * 100).cast(D38)
     m = (margin * 10000).cast(D38)
     k = ceil_div(c * F.lit(100).cast(D38), F.lit(step).cast(D38) * (F.lit(10000).cast(D38) - m))
-    return (k.cast(D38) * F.lit(step)).cast(MONEY)
+    return (k.cast(D38) * F.lit(step)).try_cast(MONEY)
 
 
 def milli_to_qty(milli: Column) -> Column:

@@ -375,14 +375,19 @@ class FifoRun:
         sales = self.positioned.where((F.col("kind") == "sale") & F.col("admitted")).select(
             F.col("row_id").alias("command_id"), "product_id", "quantity", "target_margin",
             "vat_rate", "posted_at", "group_id", "line_no")
-        return sales.join(cogs, sales["command_id"] == cogs["sale_id"], "left").drop("sale_id")
+        none_drawn = F.col("sale_id").isNull()
+        return sales.join(cogs, sales["command_id"] == cogs["sale_id"], "left").withColumn(
+            "cogs", F.when(none_drawn, F.lit(0).cast(MONEY)).otherwise(F.col("cogs"))).drop("sale_id")
 
     def cost_sales(self) -> DataFrame:
-        """Admitted sales priced as posted: cogs, price, subtotal, VAT, total, profit."""
+        """Admitted sales priced as posted: cogs, price, subtotal, VAT, total, profit.
+
+        An amount that the money type has no room for is null, and so are those that follow from it.
+        """
         prices = self.products.select(F.col("id").alias("_pid"),
                                       F.col("selling_price_override").alias("_fixed")).dropDuplicates(["_pid"])
         s = self.sale_costs.join(prices, self.sale_costs["product_id"] == prices["_pid"], "left")
-        cogs = F.coalesce(F.col("cogs"), F.lit(0).cast(MONEY))
+        cogs = F.col("cogs")
         unit_price = F.coalesce(F.col("_fixed"),
                                 margin_price(cogs, F.col("quantity"), F.col("target_margin"),
                                              self.cfg.price_step)).cast(MONEY)
@@ -392,8 +397,8 @@ class FifoRun:
             "command_id", "product_id", local_date("posted_at", self.cfg).alias("local_date"),
             "quantity", cogs.cast(MONEY).alias("cogs"), unit_price.alias("unit_price"),
             subtotal.alias("subtotal"), F.col("vat_rate").cast(RATE).alias("vat_rate"),
-            vat.alias("vat_amount"), (subtotal + vat).cast(MONEY).alias("total"),
-            (subtotal - cogs).cast(MONEY).alias("gross_profit"))
+            vat.alias("vat_amount"), (subtotal + vat).try_cast(MONEY).alias("total"),
+            (subtotal - cogs).try_cast(MONEY).alias("gross_profit"))
 
 
 def fifo_run(commands: DataFrame, stock_lots: DataFrame, products: DataFrame,

@@ -37,7 +37,7 @@ def conform_lots(stock_lots: DataFrame) -> DataFrame:
         q_in.alias("quantity_in"), remaining.alias("quantity_remaining"),
         "unit_cost", carrying.alias("carrying_unit_cost"),
         *[c for c in ("source_transaction_id",) if c in cols],
-        "created_at",
+        "created_at", *[c for c in ("fifo_index",) if c in cols],
     )
     qi, qr, uc, cc = (F.col(c) for c in ("quantity_in", "quantity_remaining", "unit_cost",
                                           "carrying_unit_cost"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.time import parse_date
-from lotledger.operators import activity, audit, catalogue, inventory, invoices, reports
+from lotledger.operators import activity, audit, catalogue, inventory, invoices, orders_report, reports
 from lotledger.operators.ingest import explode_orders as explode_order_requests
 from lotledger.sources.tables import LedgerTables
 
@@ -221,6 +221,17 @@ def cogs_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.cogs_by_supplier(t.transactions, t.stock_lots, t.suppliers)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that customers buy in one order, with their lift over chance."""
+    return orders_report.products_bought_together(_t(spark, tables_dir).transactions)
+
+
+def supplier_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier, days between a purchase order and the first sale that draws on its lots."""
+    t = _t(spark, tables_dir)
+    return orders_report.supplier_lead_times(t.transactions, t.stock_lots, t.suppliers)
+
+
 def edit_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edit guards of each purchase: lot linked and untouched, date and unit locks."""
     t = _t(spark, tables_dir)

@@ -24,7 +24,11 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one ledger table with its declared schema."""
+    """Read one ledger table with its declared schema, leaving out columns that it is partitioned by."""
+    return read_with_partitions(spark, tables_dir, name, fmt).select(schemas.TABLES[name].names)
+
+
+def read_with_partitions(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     schema = schemas.TABLES[name]
     reader = spark.read.schema(schema)
     if fmt == "parquet":
@@ -118,8 +122,9 @@ def scan_ledger(spark: SparkSession, tables_dir: str, *, types: Iterable[str] |
     ``start``/``end`` bound ``occurred_at`` half-open; rows are returned as
     stored (copies kept). Filters are plain column predicates, so they reach
     the Parquet scan as pushed filters and row-group statistics skip the rest.
+    A table stored by local month is read only in the months of the range.
     """
-    df = read_table(spark, tables_dir, "ledger_entries", fmt)
+    df = read_with_partitions(spark, tables_dir, "ledger_entries", fmt)
     cond = F.lit(True)
     chosen = tuple(types) if types is not None else TRANSACTION_TYPES
     if set(chosen) != set(TRANSACTION_TYPES):
@@ -128,13 +133,20 @@ def scan_ledger(spark: SparkSession, tables_dir: str, *, types: Iterable[str] |
         cond = cond & F.col("id").isin(list(ids))
     if start is not None:
         cond = cond & (F.col("occurred_at") >= F.lit(_utc(start)))
+        if "month" in df.columns:
+            cond = cond & (F.col("month") >= month_of(start))
     if end is not None:
         cond = cond & (F.col("occurred_at") < F.lit(_utc(end)))
-    out = df.where(cond)
-    if columns is not None:
-        wanted = set(columns)
-        out = out.select([c for c in df.columns if c in wanted])
-    return out
+        if "month" in df.columns:
+            cond = cond & (F.col("month") <= month_of(end))
+    names = schemas.LEDGER_ENTRIES.names
+    wanted = set(names if columns is None else columns)
+    return df.where(cond).select([c for c in names if c in wanted])
+
+
+def month_of(value: dt.datetime, cfg: LedgerConfig = DEFAULT) -> str:
+    """Local month of an instant as ``yyyy-MM``, the way stored ledgers are partitioned."""
+    return (_utc(value).astimezone(dt.timezone.utc) + dt.timedelta(hours=cfg.utc_offset_hours)).strftime("%Y-%m")
 
 
 def _utc(value: dt.datetime) -> dt.datetime:
