@@ -30,6 +30,8 @@ PURCHASE_KEYS = ["description", "occurred_at", "quantity", "unit_cost", "supplie
 KEYS_BY_TYPE = {"sale": SALE_KEYS, "expense": EXPENSE_KEYS, "adjustment": ADJUSTMENT_KEYS,
                 "purchase": PURCHASE_KEYS}
 NUM = "decimal(38,10)"
+#: Prices up to 10 ** 12; times a quantity, every digit still has room.
+PRICE = "decimal(23,10)"
 
 
 def has(key: str) -> Column:
@@ -160,7 +162,8 @@ def check_transaction_patches(patches: DataFrame, transactions: DataFrame, eligi
                               cfg: LedgerConfig = DEFAULT) -> DataFrame:
     """Transaction patches with the target's type, ``reason`` and ``accepted``."""
     p = patches.where(F.col("target_type") == "transaction")
-    tx = transactions.select(F.col("id").alias("_id"), F.col("type").alias("target_kind"))
+    tx = transactions.select(F.col("id").alias("_id"), F.col("type").alias("target_kind"),
+                             F.coalesce("quantity", F.lit(0)).alias("_quantity"))
     j = p.join(tx, p["target_id"] == tx["_id"], "left")
     if eligibility is not None:
         el = eligibility.select(F.col("transaction_id").alias("_eid"), "lot_linked", "lot_untouched", "date_locked")
@@ -169,7 +172,8 @@ def check_transaction_patches(patches: DataFrame, transactions: DataFrame, eligi
     rules = {
         "description": _text_ok("description", cfg.max_description),
         "occurred_at": time_ok(cfg),
-        "unit_price": _between(num("unit_price"), 0, 10**12, lo_open=True),
+        "unit_price": (_between(num("unit_price"), 0, 10**12, lo_open=True)
+                       & round_money(num("unit_price").try_cast(PRICE) * F.col("_quantity")).isNotNull()),
         "vat_rate": _between(num("vat_rate"), 0, 1),
         "amount": _between(num("amount"), 0, 10**12, lo_open=True),
         "quantity": _between(num("quantity"), 0, 1_000_000, lo_open=True),
@@ -196,7 +200,7 @@ def check_transaction_patches(patches: DataFrame, transactions: DataFrame, eligi
         ]
     reason = first_failure(checks)
     out = j.withColumn("reason", reason).withColumn("accepted", reason.isNull())
-    return out.drop("_id", *(["_eid", "lot_linked", "lot_untouched", "date_locked"] if eligibility is not None else []))
+    return out.drop("_id", "_quantity", *(["_eid", "lot_linked", "lot_untouched", "date_locked"] if eligibility is not None else []))
 
 
 def _final_common(checked: DataFrame, kind: str, cfg: LedgerConfig, extra: list[Column]) -> DataFrame:
@@ -226,13 +230,13 @@ def patch_sales(checked: DataFrame, transactions: DataFrame, cfg: LedgerConfig =
     p = (F.when(F.col("last_.unit_price"), F.col("last_.raw_unit_price").try_cast(NUM))
          .when(F.col("price_").isNotNull(), F.round(F.col("price_.v"), 2))
          .otherwise(F.col("unit_price")))
-    p = p.cast("decimal(22,10)")  # leaves room for every digit of the products below
+    p = p.cast(PRICE)
     vat = _pick("vat_rate").cast(RATE)
     subtotal = round_money(p * F.col("quantity"))
     return j.select("id", _pick("description").alias("description"), _pick("occurred_at").alias("occurred_at"),
                     round_money(p).alias("unit_price"), vat.alias("vat_rate"), subtotal.alias("subtotal"),
                     round_money(p * F.col("quantity") * vat).alias("vat_amount"),
-                    (subtotal - F.col("cogs")).cast(MONEY).alias("gross_profit"), "patches_applied")
+                    (subtotal - F.col("cogs")).try_cast(MONEY).alias("gross_profit"), "patches_applied")
 
 
 def patch_expenses(checked: DataFrame, transactions: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame:

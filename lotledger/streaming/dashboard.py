@@ -26,8 +26,11 @@ WATCHED = ("products", "stock_lots", "ledger_entries")
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed rows of all watched tables; ``arrival`` orders them by their file's time, then by place in it."""
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_name", "_metadata.row_index")
     parts = [stream_table(spark, tables_dir, t).select(
-        F.lit(t).alias("table"), F.col("id"), F.to_json(F.struct("*")).alias("row")) for t in WATCHED]
+        F.lit(t).alias("table"), F.col("id"), F.to_json(F.struct("*")).alias("row"), arrival.alias("arrival"))
+        for t in WATCHED]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -47,11 +50,11 @@ def dashboard_stream(spark: SparkSession, tables_dir: str, suppliers: DataFrame,
         marker = f"{out_root}/dashboard/batch_id={batch_id}"
         if batch_done(spark, marker):
             return
-        batch = batch.withColumn("_arrival", F.monotonically_increasing_id()).persist()
+        batch = batch.persist()
         tables = {}
         for t in WATCHED:
             changed = (batch.where(F.col("table") == t).groupBy("id")
-                       .agg(F.max_by("row", "_arrival").alias("row"))
+                       .agg(F.max_by("row", "arrival").alias("row"))
                        .select(F.from_json("row", schemas.TABLES[t]).alias("r")).select("r.*"))
             merged = current(t, batch_id).join(changed.select("id"), "id", "left_anti").unionByName(changed)
             folder = f"{out_root}/state/{t}/batch_id={batch_id}"
