@@ -6,6 +6,7 @@ of tokens count once for each of them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
@@ -15,29 +16,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.packing import BYTE_SIGNS, PLAIN_BYTES, Encoder
+from lotledger.llm.packing import BYTE_SIGNS, PLAIN_BYTES
 from lotledger.llm.phrases import Filling
 from lotledger.sources.checkpoints import materialize
 
 #: How sentencepiece writes a space.
 SPACE = "\u2581"
+#: Where byte-level BPE splits a text before it merges.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts aligned before their results are handed on.
+TEXTS_AT_ONCE = 500
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 class ByteTokens:
-    """Byte-level BPE of a ``tokenizers`` file; ``size[id]`` is a token's length in bytes."""
+    """Byte-level BPE of a ``tokenizers`` file, run by ``tiktoken``, which is faster and remembers no words.
+
+    That needs merges in the order of their tokens' ids, as such vocabularies have them.
+    """
 
     def __init__(self, tokenizer_json: str):
-        self.encoder = Encoder(tokenizer_json)
+        import tiktoken
+
+        model = json.loads(tokenizer_json)["model"]
         signs = {chr(b): b for b in PLAIN_BYTES} | {chr(s): b for b, s in BYTE_SIGNS.items()}
-        vocabulary = self.encoder.tokenizer.get_vocab(with_added_tokens=True)
-        self.tokens = [b""] * (max(vocabulary.values()) + 1)
-        for entry, number in vocabulary.items():
-            known = all(c in signs for c in entry)
-            self.tokens[number] = bytes(signs[c] for c in entry) if known else entry.encode()
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the merges of the byte-level vocabulary must stand in the order of their ids")
+        ranks = {bytes(signs[c] for c in entry): number for entry, number in model["vocab"].items()
+                 if len(entry) == 1 or merged[0] <= number <= merged[-1]}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.tokens[number] = token
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.encoder.encode(" " + text), "<u4").astype(np.int64)
+        return np.array(self.encoding.encode_ordinary(" " + text), np.int64)
 
 
 class PieceTokens:
@@ -111,7 +125,7 @@ def aligned_texts(docs: DataFrame, shared) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = aligner_of(*shared.value)
         width = len(aligner.sizes[1])
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows = []
             for text in batch.column(2):
                 found = aligner.align(text.as_py())
