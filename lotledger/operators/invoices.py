@@ -70,6 +70,15 @@ def link_invoices(links: DataFrame, transactions: DataFrame) -> tuple[DataFrame,
     return applied, rejected
 
 
+def with_invoices(transactions: DataFrame, applied: DataFrame) -> DataFrame:
+    """All transactions, with the invoices that ``applied`` attaches to purchases in place of earlier ones."""
+    new = applied.select("id", F.col("invoice_path").alias("_path"), F.col("invoice_filename").alias("_name"))
+    return (transactions.join(new, "id", "left")
+            .withColumns({"supplier_invoice_path": F.coalesce("_path", "supplier_invoice_path"),
+                          "supplier_invoice_filename": F.coalesce("_name", "supplier_invoice_filename")})
+            .select(transactions.columns))
+
+
 def invoice_ownership(files: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each archived file with its first path segment and whether a purchase order owns it."""
     groups = transactions.where(F.col("type") == "purchase").select(F.col("group_id").alias("_g")).distinct()

@@ -19,6 +19,7 @@ from lotledger.config import DEFAULT, LedgerConfig
 from lotledger.functions.money import round_money
 from lotledger.functions.text import length_between, name_key, trimmed
 from lotledger.functions.time import local_date, local_noon_of
+from lotledger.operators.books import as_declared, new_suppliers
 from lotledger.operators.lots import lot_per_transaction, supplier_keys
 from lotledger.schemas import MARGIN, MONEY, QTY, RATE
 
@@ -29,6 +30,7 @@ ADJUSTMENT_KEYS = ["description", "occurred_at"]
 PURCHASE_KEYS = ["description", "occurred_at", "quantity", "unit_cost", "supplier"]
 KEYS_BY_TYPE = {"sale": SALE_KEYS, "expense": EXPENSE_KEYS, "adjustment": ADJUSTMENT_KEYS,
                 "purchase": PURCHASE_KEYS}
+REJECTED_COLUMNS = ["patch_id", "target_type", "target_id", "requested_at", "changes", "reason"]
 NUM = "decimal(38,10)"
 #: Prices up to 10 ** 12; times a quantity, every digit still has room.
 PRICE = "decimal(23,10)"
@@ -203,6 +205,20 @@ def check_transaction_patches(patches: DataFrame, transactions: DataFrame, eligi
     return out.drop("_id", "_quantity", *(["_eid", "lot_linked", "lot_untouched", "date_locked"] if eligibility is not None else []))
 
 
+def suppliers_with_edits(checked: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``suppliers`` and those that an accepted purchase edit names for the first time."""
+    named = checked.where(F.col("accepted") & (F.col("target_kind") == "purchase")).select(
+        val("supplier").alias("supplier"), F.col("requested_at").alias("posted_at"), F.col("patch_id").alias("group_id"),
+        F.lit(0).alias("line_no"))
+    return suppliers.unionByName(as_declared(new_suppliers(named, suppliers), "suppliers"))
+
+
+def rejected_for(checked: DataFrame, kind: str) -> DataFrame:
+    """Refused edits of one type of transaction, and those whose transaction doesn't exist, with their reason."""
+    mine = F.coalesce(F.col("target_kind"), F.lit(kind)) == kind
+    return checked.where(~F.col("accepted") & mine).select(REJECTED_COLUMNS)
+
+
 def _final_common(checked: DataFrame, kind: str, cfg: LedgerConfig, extra: list[Column]) -> DataFrame:
     mine = checked.where(F.col("target_kind") == kind)
     return mine.groupBy("target_id").agg(

@@ -11,7 +11,7 @@ from lotledger.config import DEFAULT
 from lotledger.functions.time import instant
 from lotledger.operators.ledger import LedgerPosting, resumable_lots
 from lotledger.operators.lots import accepted_lots
-from lotledger.plans.intake import output_folder
+from lotledger.plans.output import output_folder
 from lotledger.sources import sinks
 from lotledger.sources.tables import LedgerTables
 

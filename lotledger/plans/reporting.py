@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lotledger.functions.time import parse_date
 from lotledger.operators import activity, audit, catalogue, inventory, invoices, orders_report, reports
 from lotledger.operators.ingest import explode_orders as explode_order_requests
+from lotledger.plans.output import store
+from lotledger.sources.checkpoints import materialize
 from lotledger.sources.tables import LedgerTables
 
 AS_OF = dt.date(2024, 6, 30)
@@ -246,17 +248,26 @@ def match_lots_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Invoices ------------------------------------------------------------------
 
-def link_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases receiving an invoice, one winning link per order."""
+def link_invoices(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Purchases receiving an invoice, one winning link per order.
+
+    Writes the ledger with these purchases' invoices to ``ledger_entries`` and refused links with a
+    reason to ``rejected_links``.
+    """
     t = _t(spark, tables_dir)
-    applied, _rejected = invoices.link_invoices(t.invoice_links, t.transactions)
+    applied, refused = invoices.link_invoices(t.invoice_links, t.transactions)
+    applied = materialize(applied)
+    store(spark, "link_invoices", out_root, ledger_entries=invoices.with_invoices(t.transactions, applied),
+          rejected_links=refused)
     return applied
 
 
-def invoice_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive files owned by a purchase order, and orphans."""
+def invoice_ownership(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Archive files owned by a purchase order, and orphans, whose list is written to ``orphans``."""
     t = _t(spark, tables_dir)
-    return invoices.invoice_ownership(t.invoice_files, t.transactions)
+    owned = invoices.invoice_ownership(t.invoice_files, t.transactions)
+    store(spark, "invoice_ownership", out_root, orphans=owned.where("not owned").select("path", "first_segment"))
+    return owned
 
 
 def resolve_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:

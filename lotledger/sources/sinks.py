@@ -121,28 +121,43 @@ def sales_csv_cells(report: DataFrame, cfg: LedgerConfig = DEFAULT) -> DataFrame
     return report.select("row_no", *[neutralise(c).alias(n) for c, n in zip(cells, CSV_HEADER)])
 
 
-CSV_OPTIONS = dict(header=True, quoteAll=True, quote='"', escape='"', lineSep="\r\n",
-                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                   nullValue="", emptyValue="", encoding="UTF-8")
+CSV_LINE_END = "\r\n"
+
+
+def csv_line(cells: list[Column]) -> Column:
+    """One CSV line of text cells, each in double quotes, with inner quotes doubled."""
+    return F.concat_ws(",", *(F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')) for c in cells))
 
 
 def export_sales_csv(report: DataFrame, path: str, cfg: LedgerConfig = DEFAULT) -> None:
-    """Write the report as quoted CSV with CRLF line ends, in row order across part files."""
-    cells = sales_csv_cells(report, cfg).repartitionByRange("row_no").sortWithinPartitions("row_no")
-    cells.drop("row_no").write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    """Write the report as quoted CSV with CRLF line ends, in row order across part files.
+
+    The header leads the first file only, so the files joined in order are one CSV file. Lines are
+    written as text: a CSV writer would turn every line feed within a cell into the line end.
+    """
+    spark = report.sparkSession
+    header = spark.range(1).select(F.lit(0).cast("long").alias("row_no"), csv_line([F.lit(c) for c in CSV_HEADER]).alias("line"))
+    rows = sales_csv_cells(report, cfg).select(F.col("row_no").cast("long"), csv_line([F.col(c) for c in CSV_HEADER]).alias("line"))
+    lines = header.unionByName(rows).repartitionByRange("row_no").sortWithinPartitions("row_no")
+    lines.select("line").write.option("lineSep", CSV_LINE_END).mode("errorifexists").text(path)
+    fs, folder, jvm = _fs(spark, path)
+    for status in fs.listStatus(folder):
+        file = status.getPath()
+        if file.getName().endswith(".txt"):
+            fs.rename(file, jvm.org.apache.hadoop.fs.Path(folder, file.getName().removesuffix(".txt") + ".csv"))
 
 
 def read_back_csv(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of an exported CSV folder as text cells, numbered in file order."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in CSV_HEADER])
-    df = (spark.read.schema(schema).options(header=True, quote='"', escape='"', multiLine=True,
+    df = (spark.read.schema(schema).options(header=False, quote='"', escape='"', multiLine=True, lineSep=CSV_LINE_END,
                                              ignoreLeadingWhiteSpace=False,
                                              ignoreTrailingWhiteSpace=False)
           .csv(path)
           .withColumn("_file", F.input_file_name())
           .withColumn("_seq", F.monotonically_increasing_id()))
     cells = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in CSV_HEADER]
-    return number_in_file_order(df).select("row_no", *cells)
+    return number_in_file_order(df).where("row_no > 1").select((F.col("row_no") - 1).alias("row_no"), *cells)
 
 
 def number_in_file_order(df: DataFrame) -> DataFrame:
