@@ -134,6 +134,14 @@ def _signature_ok(ctype: Column) -> Column:
     return out
 
 
+def with_recorded_names(files: DataFrame, transactions: DataFrame) -> DataFrame:
+    """``files`` with the names their purchases record, where the archive keeps none itself."""
+    names = transactions.where("type = 'purchase' and supplier_invoice_path is not null").groupBy(
+        F.col("supplier_invoice_path").alias("path")).agg(F.min("supplier_invoice_filename").alias("_recorded"))
+    named = files.join(names, "path", "left").withColumn("file_name", F.coalesce("file_name", "_recorded"))
+    return named.select(files.columns)
+
+
 def audit_invoice_files(files: DataFrame) -> DataFrame:
     """Archive audit: empty, oversized, disallowed or mislabelled files, and a safe display name."""
     ext = F.lower(F.regexp_extract(F.col("path"), r"\.([^./]*)$", 1))

@@ -16,6 +16,7 @@ from lotledger.functions.time import parse_date
 from lotledger.operators import activity, audit, catalogue, inventory, invoices, orders_report, reports
 from lotledger.operators.ingest import explode_orders as explode_order_requests
 from lotledger.plans.output import store
+from lotledger.sources.archive import read_invoice_folder
 from lotledger.sources.checkpoints import materialize
 from lotledger.sources.tables import LedgerTables
 
@@ -276,9 +277,15 @@ def resolve_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoices.resolve_invoices(t.transactions, t.invoice_files)
 
 
-def audit_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive audit with a safe display name per file."""
-    return invoices.audit_invoice_files(_t(spark, tables_dir).invoice_files)
+def audit_invoice_files(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive audit with a safe display name per file.
+
+    With ``archive_dir`` the files of that folder are audited instead of the archive table; their names come from the purchases.
+    """
+    t = _t(spark, tables_dir)
+    if archive_dir is None:
+        return invoices.audit_invoice_files(t.invoice_files)
+    return invoices.audit_invoice_files(invoices.with_recorded_names(read_invoice_folder(spark, archive_dir), t.transactions))
 
 
 def invoice_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

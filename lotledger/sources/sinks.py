@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the way Spark reports the files below it."""
+    fs, p, _ = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def is_complete(spark: SparkSession, snapshot: str) -> bool:
     return path_exists(spark, f"{snapshot.rstrip('/')}/{COMPLETE_MARKER}")
 

@@ -1,8 +1,9 @@
 """Daily profit and loss kept current from appended transactions.
 
-Copies of a transaction id count once (streaming de-duplication). There is
-no watermark: expenses may be back-dated without limit, so every day stays
-open and a late row updates its own day. Changed days are emitted per batch
+Copies of a transaction id count once (streaming de-duplication). Days have no
+watermark: expenses may be back-dated without limit, so every day stays
+open and a late row updates its own day. The ids seen so far are kept for good
+unless the job is told how late a row may arrive. Changed days are emitted per batch
 (update mode) and written under the batch id; the current value of a day is
 its row from the latest batch.
 """
@@ -21,9 +22,17 @@ from lotledger.streaming.sources import run_until_caught_up, use_rocksdb_state
 DAY_COLS = ["local_date", "revenue", "cogs", "gross_profit", "expenses", "adjustments", "operating_profit"]
 
 
-def daily_pnl_stream(spark: SparkSession, transactions: DataFrame, out_root: str, cfg: LedgerConfig = DEFAULT):
+def daily_pnl_stream(spark: SparkSession, transactions: DataFrame, out_root: str, late_by: str | None = None,
+                     cfg: LedgerConfig = DEFAULT):
+    """Start from ``transactions`` and run until caught up.
+
+    ``late_by`` (such as ``"30 days"``) bounds how long after newer ones a row or its copy may arrive, by when it was
+    created, not by the day it counts for. Older ids then leave the state, and rows that come later still are not counted.
+    """
     use_rocksdb_state(spark)
-    days = (transactions.dropDuplicates(["id"])
+    once = (transactions.dropDuplicates(["id"]) if late_by is None
+            else transactions.withWatermark("created_at", late_by).dropDuplicatesWithinWatermark(["id"]))
+    days = (once
             .groupBy(local_date("occurred_at", cfg).alias("local_date"))
             .agg(*pnl_columns()))
     days = days.withColumn("operating_profit",
