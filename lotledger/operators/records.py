@@ -15,7 +15,7 @@ from lotledger.functions.text import trimmed
 from lotledger.operators.books import as_declared
 from lotledger.operators.catalogue import new_product_id
 from lotledger.operators.fifo import FifoRun
-from lotledger.operators.ledger import TOO_LARGE, allocation_trail, lots_to_resume, products_on_orders
+from lotledger.operators.ledger import TOO_LARGE, lots_to_resume, products_on_orders
 from lotledger.operators.lots import accepted_lots
 from lotledger.operators.orders import line_id
 from lotledger.operators.posting import purchase_text
@@ -74,24 +74,33 @@ def purchase_order_records(posted: DataFrame, lines: DataFrame, products: DataFr
     return tables | {"new_products": as_declared(new, "products"), "order_summary": summary}
 
 
+def _with_names(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the product's name to posted ``rows``, whose ids are their commands'."""
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")).dropDuplicates(["product_id"])
+    return rows.join(names, "product_id", "left").withColumn("id", F.col("command_id"))
+
+
 def _with_log(rows: DataFrame, commands: DataFrame, products: DataFrame) -> DataFrame:
     """Add the command's group, time and note, and its product's name, to posted ``rows``."""
     log = commands.select("command_id", "group_id", "posted_at", F.nullif(trimmed("description"), F.lit("")).alias("note"))
-    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")).dropDuplicates(["product_id"])
-    return rows.join(log, "command_id").join(names, "product_id", "left").withColumn("id", F.col("command_id"))
+    return _with_names(rows.join(log, "command_id"), products)
+
+
+#: Columns of a sale that its transaction has besides its price.
+SALE_DETAILS = ["trail", "group_id", "posted_at", "note"]
 
 
-def sale_records(run: FifoRun, costed: DataFrame, commands: DataFrame) -> dict[str, DataFrame]:
+def sale_records(run: FifoRun) -> dict[str, DataFrame]:
     """Sale transactions with the lots each drew on, and refused sales with the stock there was."""
+    costed = run.cost_sales(*SALE_DETAILS)
     whole = F.col("subtotal").isNotNull() & F.col("vat_amount").isNotNull() & F.col("total").isNotNull() & F.col("gross_profit").isNotNull()
-    sales = (_with_log(costed.where(whole), commands, run.products)
-             .join(allocation_trail(run.allocations), F.col("command_id") == F.col("sale_id"), "left"))
+    sales = _with_names(costed.where(whole), run.products)
     text = F.coalesce("note", F.concat(F.lit("Sale "), F.coalesce("product_name", F.lit(""))))
     kept = {c: F.col(c) for c in ("cogs", "gross_profit", "vat_rate", "vat_amount")}
     short = run.admission.where(~F.col("admitted"))
     return {
         "ledger_entries": transactions(sales, "sale", description=text, **kept,
-                                       fifo_allocations=F.coalesce("trail", F.array())),
+                                       fifo_allocations=F.col("trail")),
         "rejects": rejects(short, "short_stock", available=F.col("available")).unionByName(
             rejects(costed.where(~whole), TOO_LARGE)),
     }
