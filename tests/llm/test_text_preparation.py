@@ -150,6 +150,29 @@ def test_long_items_are_found(spark):
     assert [(r.doc_id, r.item_id, r.overlap) for r in leaks.find_leaks(table, bench).collect()] == [(1, 7, 1.0)]
 
 
+@pytest.mark.parametrize("pairs", [leaks.PAIRS, 1])
+def test_words_of_all_documents_shape_the_latent_space(spark, monkeypatch, pairs):
+    monkeypatch.setattr(leaks, "PAIRS", pairs)
+    texts = [prose(i, 70, "abc") for i in range(3000)] + [None, ""]
+    vocabulary = {w: n for n, w in enumerate(sorted({w.encode() for t in texts[:2] for w in t.split()}), 1)}
+    size = len(vocabulary) + 1
+    want, with_word = np.zeros((size, size)), np.zeros(size)
+    for text in texts:
+        ids = [vocabulary.get(w.encode(), 0) for w in (text or "").split()]
+        with_word[list({0, *ids})] += 1
+        for at in range(0, len(ids), leaks.PASSAGE):
+            times = np.bincount(ids[at:at + leaks.PASSAGE], minlength=size)
+            want += np.outer(times, times)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    together = leaks.word_counts(table, vocabulary, [np.array([1])])
+    found = np.zeros((size + leaks.ROWS_SENT, size))
+    for r in together.collect():
+        found[r.top:r.top + leaks.ROWS_SENT].ravel()[np.frombuffer(r.places, np.int32)] = np.frombuffer(r.counts, np.int64)
+    counts, total = leaks.documents_with(together, size)
+    assert total == len(texts) and (counts[1:] == with_word[1:]).all()
+    assert ((found[:size] + found[:size].T)[1:, 1:] == 2 * want[1:, 1:]).all()
+
+
 def test_reworded_items_need_their_answer(spark):
     item = prose(90, 30)
     reworded = " ".join(w if i % 10 < 7 else "other" for i, w in enumerate(item.split()))
