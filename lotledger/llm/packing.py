@@ -31,6 +31,7 @@ TOKEN_END = re.compile(rf"(?<={LATIN})(?=[\x00-@\[-`{{-\x7f])|(?<=\S\n)(?=\S)")
 #: Byte-level BPE writes printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
 PLAIN_BYTES = {*range(0x21, 0x7f), *range(0xa1, 0xad), *range(0xae, 0x100)}
 BYTE_SIGNS = dict(zip((b for b in range(256) if b not in PLAIN_BYTES), range(0x100, 0x200)))
+SPACE_SIGN = chr(BYTE_SIGNS[0x20])
 
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -39,8 +40,7 @@ SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 class WordIds(dict):
     """Token ids, as little-endian uint32 bytes, of a word and what stands before it (``lead``).
 
-    Only words of one part are kept, as most texts repeat those. A full cache starts
-    anew and takes over the words that are met again.
+    A full cache starts anew and takes over the words that are met again.
     """
 
     def __init__(self, encode, lead: str, inner: WordIds | None = None):
@@ -50,10 +50,13 @@ class WordIds(dict):
         self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        first, *rest = TOKEN_END.split(word)
-        if rest:
-            return self[first] + b"".join(map(self.inner.__getitem__, rest))
-        ids = self.earlier.get(word) or self.encode(self.lead, word)
+        ids = self.earlier.get(word)
+        if ids is None:
+            first, *rest = (word,) if word.isalpha() else TOKEN_END.split(word)
+            if rest:
+                ids = self[first] + b"".join(map(self.inner.__getitem__, rest))
+            else:
+                ids = self.encode(self.lead, word)
         if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.earlier = dict(self)
@@ -84,9 +87,12 @@ class Encoder:
 
     def encode_part(self, lead: str, part: str) -> bytes:
         """Ids of a part of a word; a run of Latin letters needs no splitting and goes to the model itself."""
-        if not LATIN_WORD.fullmatch(part):
+        if part.isascii() and part.isalpha():
+            signs = SPACE_SIGN + part if lead else part
+        elif LATIN_WORD.fullmatch(part):
+            signs = (lead + part).encode().decode("latin-1").translate(BYTE_SIGNS)
+        else:
             return self.encode_whole(lead + part)
-        signs = (lead + part).encode().decode("latin-1").translate(BYTE_SIGNS)
         ids = [token.id for token in self.model.tokenize(signs)]
         return pack_ids(f"<{len(ids)}I", *ids)
 

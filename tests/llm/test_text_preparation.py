@@ -150,6 +150,17 @@ def test_long_items_are_found(spark):
     assert [(r.doc_id, r.item_id, r.overlap) for r in leaks.find_leaks(table, bench).collect()] == [(1, 7, 1.0)]
 
 
+def test_words_with_marks_are_taken_apart_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = packing.Encoder(f.read())
+    text = "one word, été; and\nword, one été; naïve"
+    assert encoder.encode(text) == encoder.encode_whole(text)
+    encoded = []
+    encoder.words.encode = encoder.words.inner.encode = lambda lead, part: encoded.append(part)
+    assert {"word,", "été;", "and\nword,"} <= encoder.words.keys()
+    assert encoder.encode(text) == encoder.encode_whole(text) and not encoded
+
+
 @pytest.mark.parametrize("pairs", [leaks.PAIRS, 1])
 def test_words_of_all_documents_shape_the_latent_space(spark, monkeypatch, pairs):
     monkeypatch.setattr(leaks, "PAIRS", pairs)
