@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lotledger.llm import (credentials, language, leaks, licences, near_copies, packing, quality, repeats, sharding,
                            urls)
 from lotledger.llm.licence_texts import NOTICES, PHRASES
@@ -184,6 +185,16 @@ def test_words_of_all_documents_shape_the_latent_space(spark, monkeypatch, pairs
     assert ((found[:size] + found[:size].T)[1:, 1:] == 2 * want[1:, 1:]).all()
 
 
+def test_all_documents_count_when_leaks_are_dropped(spark, scratch, monkeypatch):
+    read, word_counts = [], leaks.word_counts
+    monkeypatch.setattr(leaks, "word_counts", lambda docs, *rest: read.append(docs.count()) or word_counts(docs, *rest))
+    item = prose(5000, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    table = [(i, prose(i, 40)) for i in range(2500)] + [(2500, prose(5001, 20) + " " + item)]
+    kept = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(table, "doc_id long, text string"), scratch)
+    assert kept.count() == 2500 and kept.where("doc_id = 2500").count() == 0 and read == [2501]
+
+
 def test_reworded_items_need_their_answer(spark):
     item = prose(90, 30)
     reworded = " ".join(w if i % 10 < 7 else "other" for i, w in enumerate(item.split()))
