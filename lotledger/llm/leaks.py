@@ -80,11 +80,10 @@ class Passages:
 
 
 def cut(words: Sequence) -> list[Sequence]:
-    """``words`` in even pieces of up to ``PIECE``; of very long texts, ``BLOCK`` pieces spread over them."""
+    """All of ``words`` in even pieces of up to ``PIECE``."""
     count = -(-len(words) // PIECE)
     edges = [len(words) * k // count for k in range(count + 1)]
-    chosen = range(count) if count <= BLOCK else [count * k // BLOCK for k in range(BLOCK)]
-    return [words[edges[k]:edges[k + 1]] for k in chosen]
+    return [words[edges[k]:edges[k + 1]] for k in range(count)]
 
 
 def neighbours(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -264,7 +263,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     The benchmark is the query set: it is read on the driver in blocks of about 256 items (fewer if they are
     long), and each block is compared with every passage of every document. The latent space is fitted on the
-    items and on all passages of all documents, by how often words share one. Null and empty texts and items match nothing;
+    items and on all passages of all documents, by how often words share one. All of an item is searched for, however
+    long it is; one longer than a block has a block of its own. Null and empty texts and items match nothing;
     repeated rows are each reported; other columns are ignored.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
@@ -278,16 +278,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not words:
             continue
         more = len(cut(words))
-        if pieces + more > BLOCK:
+        if block and pieces + more > BLOCK:
             found, block, pieces = found.union(_search(texts, block, schema)), [], 0
         block.append(item)
         pieces += more
     return found.union(_search(texts, block, schema)) if block else found
 
 
-def close_passages(ids: np.ndarray, products: np.ndarray, squares: np.ndarray,
-                   firsts: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """First word, item and cosine of each passage that is close to an item, whose pieces begin at ``firsts``."""
+def close_passages(ids: np.ndarray, products: np.ndarray, squares: np.ndarray, firsts: np.ndarray,
+                   targets: np.ndarray | None = None) -> Iterator[tuple[int, int, float]]:
+    """First word, item and cosine of each passage that is close to an item, whose pieces begin at ``firsts``.
+
+    With ``targets``, the many pieces of a single item, ``products`` are the places of words in the latent space.
+    """
     steps = PASSAGE // STRIDE
     for at in range(0, max(1, len(ids) - PASSAGE + STRIDE), READ):
         part = ids[at:at + READ + PASSAGE - STRIDE]
@@ -301,7 +304,10 @@ def close_passages(ids: np.ndarray, products: np.ndarray, squares: np.ndarray,
         mass = np.add.reduceat(squares[part], starts)
         passages = max(1, len(starts) - steps + 1)
         total = sum(sums[k:k + passages] for k in range(min(steps, len(starts))))
-        if len(firsts) < total.shape[1]:
+        if targets is not None:
+            parts = (targets[a:a + BLOCK] for a in range(0, len(targets), BLOCK))
+            total = reduce(np.maximum, ((total @ part.T).max(axis=1, keepdims=True) for part in parts))
+        elif len(firsts) < total.shape[1]:
             total = np.maximum.reduceat(total, firsts, axis=1)
         norm = np.sqrt(sum(mass[k:k + passages] for k in range(min(steps, len(starts)))))
         for k, item in np.argwhere(total >= (LEAST_COSINE * norm[:, None]).astype(np.float32)):
@@ -330,19 +336,21 @@ def _search(docs: DataFrame, block: list, schema: str) -> DataFrame:
                for reply, ids in zip(replies, items, strict=True)]
     names = [i.item_id for i in block]
     # What one word adds to a passage's product with each item: a passage needs only their sum.
-    products = (weights[:, None] * (space @ targets.T)).astype(np.float32)
+    # An item longer than a block, always alone in its own, has too many pieces for that.
+    many = targets.astype(np.float32) if len(pieces) > BLOCK else None
+    products = (weights[:, None] * (space @ targets.T if many is None else space)).astype(np.float32)
     products[0] = 0
-    shared = docs.sparkSession.sparkContext.broadcast((passages, products, firsts, items, answers, names))
+    shared = docs.sparkSession.sparkContext.broadcast((passages, products, firsts, items, answers, names, many))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages, products, firsts, items, answers, names = shared.value
+        passages, products, firsts, items, answers, names, many = shared.value
         squares = passages.weights ** 2
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = passages.read(text.as_py())
                 best: dict[int, tuple] = {}
-                for first, item, cosine in close_passages(ids, products, squares, firsts):
+                for first, item, cosine in close_passages(ids, products, squares, firsts, many):
                     if best.get(item, (0, 0))[1] == 1:
                         continue
                     size = len(items[item])

@@ -151,6 +151,17 @@ def test_long_items_are_found(spark):
     assert [(r.doc_id, r.item_id, r.overlap) for r in leaks.find_leaks(table, bench).collect()] == [(1, 7, 1.0)]
 
 
+def test_every_piece_of_a_very_long_item_is_searched(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "BLOCK", 2)
+    pieces = [" ".join(f"w{i}x{k}" for k in range(leaks.PIECE)) for i in range(12)]
+    # Pieces 0 and 6 are missing from the copy; two pieces spread evenly over the item would be just these.
+    copy = " ".join(p for i, p in enumerate(pieces) if i not in (0, 6))
+    table = spark.createDataFrame([(1, prose(85, 90) + " " + copy), (2, prose(86, 900))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(pieces)), (8, prose(87, 30))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(table, bench).collect()] == [(1, 7)]
+    assert sum(map(len, leaks.cut(range(20_000)))) == 20_000
+
+
 def test_words_with_marks_are_taken_apart_once():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         encoder = packing.Encoder(f.read())
