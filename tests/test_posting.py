@@ -7,11 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from lotledger.operators import orders
 from lotledger.operators.fifo import fifo_run
 from lotledger.operators.ledger import LedgerPosting
 from lotledger.operators.lots import accepted_lots
 from lotledger.plans import posting
 from lotledger.sources.tables import LedgerTables
+from tests.ledger_rows import commands, no_lots
 
 COLS = ["id", "group_id", "product_id", "type", "description", "quantity", "unit_price", "subtotal", "cogs",
         "gross_profit", "vat_rate", "vat_amount", "occurred_at"]
@@ -71,3 +73,13 @@ def test_every_purchase_is_posted_or_rejected_and_lots_name_theirs(spark, sf_sma
     assert (lots["named"].source_transaction_id, lots["named"].supplier) == ("named", "Green Farm")
     opening = {r.id: r.source_transaction_id for r in accepted_lots(t.stock_lots).collect()}
     assert all(lots[i].source_transaction_id == link for i, link in opening.items() if i in lots)
+
+
+def test_refused_single_sales_need_no_further_round(spark, monkeypatch):
+    rounds, fold = [], orders._round
+    monkeypatch.setattr(orders, "_round", lambda *given: rounds.append(1) or fold(*given))
+    log = commands(spark, [{"kind": "purchase", "product_id": "rose", "quantity": 5}, {"kind": "sale", "product_id": "rose", "quantity": 6},
+                           {"kind": "sale", "product_id": "rose", "quantity": 5}])
+    units = log.withColumn("group_id", F.col("command_id"))
+    assert [r.group_id for r in orders.solve_units(orders.unit_demand(units, no_lots(spark))).collect()] == ["c001"]
+    assert len(rounds) == 1
