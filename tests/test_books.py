@@ -85,3 +85,18 @@ def test_month_ends_follow_the_postings(spark, shop):
     assert got == {("2024-07", "roses"): (6000, 3600, 2400), ("2024-08", "roses"): (1100, 1100, 0)}
     changes = {m: p - c + a for m, (_, c, _, a, _, p) in WANTED.items()}
     assert changes == {"2024-07": 3600, "2024-08": 1100 - 3600}
+
+
+def test_sales_are_described_without_reading_the_log_again(spark, shop):
+    posting = closing.new_posting(spark, shop)
+    sales = posting.transactions.where("type = 'sale'")
+    assert {r.id: (r.group_id, r.description) for r in sales.collect()} == {
+        "c002": ("g002", "Sale Product rose"), "a2": ("g002", "Sale Product rose"),
+        "order#1": ("order", "wedding - Product fern"), "order#2": ("order", "wedding - Product fern")}
+    assert not set(posting.log.inputFiles()) & set(sales.inputFiles())
+
+
+def test_copies_leave_one_whole_row(spark):
+    rows = [("a", 1, None), ("a", 1, None), (None, 2, "x"), ("b", 3, "y")]
+    kept = tables.distinct_rows(spark.createDataFrame(rows, "id string, n int, note string"), "id")
+    assert kept.columns == ["id", "n", "note"] and {tuple(r) for r in kept.collect()} == set(rows) and kept.count() == 3
